@@ -106,8 +106,12 @@ def match_terms(texts: DataFrame, key_cols, text_col: str, campaigns: DataFrame,
         cond = runs["word"] == words["word"]
     hits = runs.join(words, cond).select(*[runs[c] for c in key_cols], "campaign_id", "term_pos", "term", "n_words", words["word"])
     per_term = hits.groupBy(*key_cols, "campaign_id", "term_pos", "term", "n_words").agg(F.count("*").alias("_found"))
-    matched = per_term.where(F.col("_found") == F.col("n_words"))
-    return matched.groupBy(*key_cols, "campaign_id").agg(
+    return per_term.where(F.col("_found") == F.col("n_words")).select(*key_cols, "campaign_id", "term_pos", "term")
+
+
+def terms_in_order(matched: DataFrame, key_cols) -> DataFrame:
+    """Collect matched terms per key into an array in campaign order."""
+    return matched.groupBy(*key_cols).agg(
         F.transform(F.array_sort(F.collect_set(F.struct("term_pos", "term"))), lambda s: s["term"]).alias("matched_terms")
     )
 
@@ -121,11 +125,7 @@ def term_matches(landed: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
     m = match_terms(posts, ["post_id", "text"], "text", campaigns)
     topics = campaigns.select("campaign_id", "topic")
-    return (
-        m.join(topics, "campaign_id")
-        .groupBy("post_id", "topic")
-        .agg(F.array_distinct(F.flatten(F.collect_list("matched_terms"))).alias("matched_terms"))
-    )
+    return terms_in_order(m.join(topics, "campaign_id"), ["post_id", "topic"])
 
 
 def topic_mismatches(typed: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def topic_mismatches(typed: DataFrame, campaigns: DataFrame) -> DataFrame:
     per_text = typed.groupBy("topic", "text").agg(F.count("*").alias("n"))
     matched = match_terms(
         per_text.where(F.col("text").isNotNull()).select("topic", "text"), ["topic", "text"], "text", campaigns, same_topic=True
-    ).select(F.col("topic").alias("_mt"), F.col("text").alias("_mx"), F.lit(True).alias("_ok")).distinct()
+    ).select(F.col("topic").alias("_mt"), F.col("text").alias("_mx")).distinct().withColumn("_ok", F.lit(True))
     flagged = per_text.join(
         matched, per_text["topic"].eqNullSafe(matched["_mt"]) & (per_text["text"] == matched["_mx"]), "left"
     ).select("topic", "n", "_ok")

@@ -11,13 +11,15 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_result(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(x) for x in row) for row in cur.fetchall()]
 
 
 def _norm(v):
@@ -74,9 +76,8 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 def assert_same(spark_df, tables_dir: str, sql: str, float_tol: float = 1e-6):
     cols, got = spark_rows(spark_df)
-    want_pdf = duckdb_frame(tables_dir, sql)
-    assert list(want_pdf.columns) == cols, (list(want_pdf.columns), cols)
-    want = rows_of(want_pdf)
+    want_cols, want = duckdb_result(tables_dir, sql)
+    assert want_cols == cols, (want_cols, cols)
     assert len(got) == len(want), (len(got), len(want))
     got_s = sorted(got, key=_key)
     want_s = sorted(want, key=_key)
