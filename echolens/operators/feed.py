@@ -140,6 +140,7 @@ def tag_campaigns(flat: DataFrame, campaigns: DataFrame) -> DataFrame:
     if inline is not None:
         return flat.withColumn("searched_names", F.explode(_inline_matches(F.col("rt_text"), inline)))
     m = match_terms(flat.select("arrival_id", "rt_text"), ["arrival_id"], "rt_text", campaigns)
+    m = m.select("arrival_id", "campaign_id").distinct()
     topics = campaigns.select("campaign_id", F.col("topic").alias("searched_names"))
     tags = m.join(topics, "campaign_id").select(F.col("arrival_id").alias("_aid"), "searched_names")
     return flat.join(tags, flat["arrival_id"] == tags["_aid"]).drop("_aid")

@@ -87,14 +87,14 @@ def campaign_term_words(campaigns: DataFrame) -> DataFrame:
 
 
 def match_terms(texts: DataFrame, key_cols, text_col: str, campaigns: DataFrame, same_topic: bool = False) -> DataFrame:
-    """Campaign terms found in each text: one row per ``(*key_cols, campaign)``.
+    """Campaign terms found in each text.
 
     A term matches when all its words occur among the text's ``[a-z0-9_]``
     runs.  Runs are exploded and equi-joined with the (small) table of term
     words; a term matches when every one of its words was found.  With
     ``same_topic`` only the campaign whose topic equals the row's ``topic``
-    is tried.  Output: ``key_cols, campaign_id, matched_terms`` (terms in
-    campaign order).
+    is tried.  Output: one row per matched term, ``key_cols, campaign_id,
+    term_pos, term``.
     """
     key_cols = list(key_cols)
     runs = texts.select(*key_cols, F.explode(term_runs(text_col)).alias("word"))

@@ -283,7 +283,7 @@ def cross_topic_authors(spark: SparkSession, root: str) -> DataFrame:
     typed = _typed(spark, root)
 
     def pair_counts(col: str, name: str) -> DataFrame:
-        per_user = typed.where(F.col(col).isNotNull()).select(col, "topic").distinct()
+        per_user = typed.where(F.col(col).isNotNull() & F.col("topic").isNotNull()).select(col, "topic").distinct()
         topics_of = per_user.groupBy(col).agg(F.array_sort(F.collect_list("topic")).alias("ts"))
         ts = F.col("ts")
         pairs = F.flatten(F.transform(ts, lambda a, i: F.transform(F.slice(ts, i + 2, F.size(ts)), lambda b: F.struct(a.alias("topic_a"), b.alias("topic_b")))))
