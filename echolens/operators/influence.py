@@ -76,12 +76,14 @@ def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0.0))
 
 
-def influence_scores(scaled: DataFrame) -> DataFrame:
+def influence_score_column():
     """Mean of the three scaled features, a null feature counting 0."""
-    return scaled.select(
-        "topic", "author_id",
-        ((_zero("s_retweets") + _zero("s_favorites") + _zero("s_followers")) / F.lit(3.0)).alias("score"),
-    )
+    return (_zero("s_retweets") + _zero("s_favorites") + _zero("s_followers")) / F.lit(3.0)
+
+
+def influence_scores(scaled: DataFrame) -> DataFrame:
+    """Influence score per ``(topic, author_id)``."""
+    return scaled.select("topic", "author_id", influence_score_column().alias("score"))
 
 
 def rank_scores(scores: DataFrame, k: int, by=("topic",)) -> DataFrame:
@@ -101,9 +103,9 @@ def top_influencers(scores: DataFrame, author_snapshot: DataFrame, k: int = 10)
 
 def influence_with_ranks(scores: DataFrame, k: int = 10) -> DataFrame:
     """Every author's score with its rank, null beyond ``k``."""
-    ranked = rank_scores(scores, k).select("topic", "author_id", "rank")
-    cond = (scores["topic"] == ranked["topic"]) & scores["author_id"].eqNullSafe(ranked["author_id"])
-    return scores.join(ranked, cond, "left").select(scores["topic"], scores["author_id"], "score", "rank")
+    ranked = rank_scores(scores, k).select(F.col("topic").alias("_t"), F.col("author_id").alias("_a"), "rank")
+    cond = (scores["topic"] == ranked["_t"]) & scores["author_id"].eqNullSafe(ranked["_a"])
+    return scores.join(ranked, cond, "left").select("topic", "author_id", "score", "rank")
 
 
 def influencer_efficiency(metrics: DataFrame, current_costs: DataFrame) -> DataFrame:

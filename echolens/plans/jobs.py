@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echolens.operators import activity, budget, geo, influence, network, topics
+from echolens.operators import approx as approx_ops
+from echolens.operators import daily_ranks as daily_ops
 from echolens.operators import feed as feed_ops
+from echolens.operators import profiles as profile_ops
 from echolens.operators import landing as landing_ops
 from echolens.operators import texts as text_ops
 from echolens.operators import typed as typed_ops
@@ -365,3 +368,38 @@ def post_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_rescore(spark: SparkSession, root: str) -> DataFrame:
     return text_ops.sentiment_rescore(_typed(spark, root), Tables(spark, root).lexicon)
+
+
+# ------------------------------------------------------------ approximate
+
+def approx_distinct_retweeters(spark: SparkSession, root: str) -> DataFrame:
+    return approx_ops.approx_distinct_retweeters(_typed(spark, root))
+
+
+def approx_follower_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx_ops.approx_follower_quantiles(typed_ops.latest_author_snapshot(_typed(spark, root)))
+
+
+def approx_trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return approx_ops.heavy_hitter_hashtags(_typed(spark, root))
+
+
+# --------------------------------------------------------------- authors
+
+def author_profile_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The author dimension after merging the newest landed snapshots."""
+    return profile_ops.author_profile_upsert(Tables(spark, root).author_profiles, _typed(spark, root))
+
+
+def author_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of every author's profile states."""
+    return profile_ops.author_profile_history(Tables(spark, root).author_profiles, _typed(spark, root))
+
+
+def daily_influencer_ranks(spark: SparkSession, root: str) -> DataFrame:
+    return daily_ops.daily_influencer_ranks(_typed(spark, root))
+
+
+def influence_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Scores with ranks (null beyond the top ten) over all stored retweets."""
+    return influence.influence_with_ranks(_scores(_typed(spark, root)), TOP_K)
