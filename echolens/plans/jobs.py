@@ -16,6 +16,7 @@ from echolens.operators import daily_ranks as daily_ops
 from echolens.operators import feed as feed_ops
 from echolens.operators import profiles as profile_ops
 from echolens.operators import landing as landing_ops
+from echolens.operators import learning as learning_ops
 from echolens.operators import texts as text_ops
 from echolens.operators import typed as typed_ops
 from echolens.sources.tables import Tables
@@ -403,3 +404,20 @@ def daily_influencer_ranks(spark: SparkSession, root: str) -> DataFrame:
 def influence_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Scores with ranks (null beyond the top ten) over all stored retweets."""
     return influence.influence_with_ranks(_scores(_typed(spark, root)), TOP_K)
+
+
+# -------------------------------------------------------------- learning
+
+def engagement_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each later post's final retweet count from its first two hours."""
+    return learning_ops.engagement_forecast(_typed(spark, root))
+
+
+def viral_post_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Early probability that a later post ends in its topic's top tenth."""
+    return learning_ops.viral_post_classifier(_typed(spark, root))
+
+
+def author_segments(spark: SparkSession, root: str) -> DataFrame:
+    """K-means segments of authors by scaled reach features."""
+    return learning_ops.author_segments(influence.scaled_author_features(_metrics(_typed(spark, root))))
