@@ -44,7 +44,7 @@ def serving_load(spark: SparkSession, landing_root: str, table: str, location: s
                  month: str = "2026-10", topic: str | None = None) -> DataFrame:
     """Append one month of landed records (optionally one topic) to the serving table.
 
-    Returns the rows that were appended, read back from what was written.
+    Returns the serving table after the append.
     """
     ensure_table(spark, table, location)
     append_serving(serving_rows(read_landing(spark, landing_root, month=month, topic=topic)), table)
@@ -84,3 +84,10 @@ def run_serving_refresh(spark: SparkSession, landing_root: str, table: str, loca
     writer = stream.writeStream.foreachBatch(lambda df, _id: refresh_batch(df, table)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
+
+
+def read_serving(spark: SparkSession, table: str, slices: int | None = None) -> DataFrame:
+    """Read the serving table back for reporting, spread over ``slices`` partitions
+    (by status id) so reporting queries run in parallel."""
+    df = spark.read.table(table)
+    return df.repartition(slices, "status_id") if slices else df
