@@ -23,17 +23,19 @@ def _weight(ratio: str):
 
 
 def _split(items: DataFrame, group_cols, key: str, amount: str) -> DataFrame:
-    """Split ``amount`` (constant per group) over the group's items by ``w``."""
-    group_cols = list(group_cols)
-    totals = items.groupBy(*group_cols).agg(F.sum(F.col("w").cast(DEC)).alias("_W"))
-    x = items.join(totals, group_cols)
+    """Split ``amount`` (constant per group) over the group's items by weight ``w``.
+
+    Every step is a window over the same ``group_cols`` partitioning, so a
+    level costs one shuffle and its input is read once.
+    """
+    group = Window.partitionBy(*group_cols)
+    ranked = Window.partitionBy(*group_cols).orderBy(F.col("_r").desc(), F.col(key).asc())
     prod = F.col(amount).cast(DEC) * F.col("w").cast(DEC)
+    x = items.withColumn("_W", F.sum(F.col("w").cast(DEC)).over(group))
     x = x.withColumn("_q", F.expr(f"cast({amount} as {DEC}) * cast(w as {DEC}) div _W").cast(DEC))
     x = x.withColumn("_r", (prod - F.col("_q") * F.col("_W")).cast(DEC))
-    left = x.groupBy(*group_cols).agg((F.first(F.col(amount)).cast(DEC) - F.sum("_q")).alias("_left"))
-    x = x.join(left, group_cols)
-    order = Window.partitionBy(*group_cols).orderBy(F.col("_r").desc(), F.col(key).asc())
-    x = x.withColumn("_pos", F.row_number().over(order))
+    x = x.withColumn("_left", F.col(amount).cast(DEC) - F.sum("_q").over(group))
+    x = x.withColumn("_pos", F.row_number().over(ranked))
     share = (F.col("_q") + F.when(F.col("_pos") <= F.col("_left"), F.lit(1)).otherwise(F.lit(0))).cast("bigint")
     return x.withColumn("cents", share).drop("_W", "_q", "_r", "_left", "_pos")
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echolens.functions.parsing import utc_day
+from echolens.functions.parsing import decimal_long, utc_day
 from echolens.functions.sentiment import score_texts
 from echolens.functions.text import is_ascii, strip_non_ascii, term_runs
 from echolens.operators.topics import match_terms
@@ -39,36 +39,55 @@ INLINE_CAMPAIGN_LIMIT = 1_000
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
-    """Add ``m`` (declared-schema struct), ``v`` (variant) and ``malformed``."""
+    """Add ``m`` (declared-schema struct), ``malformed`` and ``v`` (variant, where needed).
+
+    The declared-schema parse flags truncated or non-object JSON and values
+    of the wrong type.  A JSON null and an absent key both read as null
+    there, so messages whose answer depends on that difference - English
+    retweets with a null among the read paths - are parsed once more as a
+    variant; every other message is parsed once.
+    """
     m = F.from_json(
         F.col("value"), MESSAGE_SCHEMA_WITH_CORRUPT,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
-    out = feed.withColumn("m", m).withColumn("v", F.try_parse_json("value"))
+    out = feed.withColumn("m", m)
     malformed = (
         F.col("value").isNull()
         | (F.trim(F.col("value")) == "")
         | F.col("m").isNull()
         | F.col(f"m.{CORRUPT_FIELD}").isNotNull()
-        | F.col("v").isNull()
     )
-    return out.withColumn("malformed", malformed)
+    out = out.withColumn("malformed", malformed)
+    leaf_null = None
+    for path, _ in FLATTENED_PATHS:
+        part = F.col(f"m.{path}").isNull()
+        leaf_null = part if leaf_null is None else leaf_null | part
+    needs = ~F.col("malformed") & (F.col("m.lang") == F.lit("en")) & F.col("m.retweeted_status").isNotNull() & leaf_null
+    return out.withColumn("v", F.when(needs, F.try_parse_json("value")))
 
 
 def _present(path: str) -> Column:
-    """True when the key path exists in the message (its value may be JSON null)."""
-    return F.try_variant_get(F.col("v"), F.lit(f"$.{path}"), "variant").isNotNull()
+    """True when the key path exists in the message (its value may be JSON null).
+
+    Only consulted when some read path is null; otherwise every path is present.
+    """
+    return F.col("v").isNull() | F.try_variant_get(F.col("v"), F.lit(f"$.{path}"), "variant").isNotNull()
 
 
 def classify(parsed: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (null when not rejected) and ``is_english``."""
     rt = F.col("m.retweeted_status")
     english = F.coalesce(F.col("m.lang") == F.lit("en"), F.lit(False))
+    leaf_null = None
     all_present = None
     for path, _ in FLATTENED_PATHS:
         p = _present(path)
         all_present = p if all_present is None else all_present & p
-    missing = ~all_present | F.col("m.retweeted_status.text").isNull()
+        n = F.col(f"m.{path}").isNull()
+        leaf_null = n if leaf_null is None else leaf_null | n
+    # a null leaf whose key is present is allowed, except the post text
+    missing = (leaf_null & (F.col("v").isNull() | ~all_present)) | F.col("m.retweeted_status.text").isNull()
     non_ascii = ~F.coalesce(is_ascii(F.col("m.retweeted_status.user.name")), F.lit(True)) | ~F.coalesce(
         is_ascii(F.col("m.retweeted_status.user.location")), F.lit(True)
     )
@@ -102,7 +121,7 @@ def flatten(accepted: DataFrame, with_retweeter: bool = False) -> DataFrame:
             cols.append(_text(c).alias(name))
     extra = []
     if with_retweeter:
-        extra.append(_text(F.try_variant_get(F.col("v"), F.lit("$.user.id"), "bigint")).alias("retweeter_id"))
+        extra.append(_text(decimal_long(F.get_json_object(F.col("m.user"), "$.id"))).alias("retweeter_id"))
     keep = [c for c in ("arrival_id", "received_at") if c in accepted.columns]
     return accepted.select(*keep, *cols, *extra, F.col("m.retweeted_status.text").alias("rt_text"))
 

@@ -42,12 +42,15 @@ ORIGINAL_POST_STRUCT = StructType([
     StructField("user", AUTHOR_STRUCT),
 ])
 
-# Every path of a raw message that the ingest reads, with its type.
+# Every path of a raw message that the ingest reads, with its type.  The
+# retweeter object ``user`` is kept as raw JSON text: only its id is used,
+# and a value of any shape there never rejects a message.
 MESSAGE_SCHEMA = StructType([
     StructField("lang", StringType()),
     StructField("created_at", StringType()),
     StructField("id", LongType()),
     StructField("retweeted_status", ORIGINAL_POST_STRUCT),
+    StructField("user", StringType()),
 ])
 
 MESSAGE_SCHEMA_WITH_CORRUPT = StructType(MESSAGE_SCHEMA.fields + [StructField(CORRUPT_FIELD, StringType())])
