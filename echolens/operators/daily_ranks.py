@@ -3,9 +3,9 @@
 For each topic and UTC day D, scores are computed from every retweet up to
 the end of D.  Instead of re-running the whole pipeline per day, each post
 and author contributes its last snapshot of every day it was seen; that
-snapshot stays valid until the next day it was seen, and a range join with
-the (small) calendar of topic days expands it to exactly one row per day it
-is the current snapshot.  Nothing here groups raw rows by topic alone.
+snapshot stays valid until the next day it was seen, and its validity span
+is exploded to exactly one row per day on which it is the current
+snapshot.  Nothing here groups raw rows by topic alone.
 """
 
 from __future__ import annotations
@@ -19,14 +19,18 @@ from echolens.operators.influence import SCALED_FEATURES, influence_score_column
 
 
 def _as_of_days(daily: DataFrame, keys, calendar: DataFrame) -> DataFrame:
-    """Expand per-day snapshots to one row per calendar day on which each is current."""
+    """Expand per-day snapshots to one row per calendar day on which each is current.
+
+    A snapshot is current from its day until the day before the key's next
+    snapshot (or the topic's last day): the span is exploded directly, so no
+    range join is needed and only the tiny per-topic last day is joined.
+    """
     w = Window.partitionBy(*keys).orderBy("day")
+    last = calendar.groupBy(F.col("topic").alias("_ct")).agg(F.max("day").alias("_last"))
     spans = daily.withColumn("_until", F.lead("day").over(w))
-    cal = calendar.select(F.col("topic").alias("_ct"), F.col("day").alias("as_of"))
-    cond = (spans["topic"] == cal["_ct"]) & (cal["as_of"] >= spans["day"]) & (
-        spans["_until"].isNull() | (cal["as_of"] < spans["_until"])
-    )
-    return spans.join(cal, cond).drop("_ct", "_until")
+    spans = spans.join(last, spans["topic"] == last["_ct"])
+    end_day = F.coalesce(F.date_sub(F.col("_until"), 1), F.col("_last"))
+    return spans.withColumn("as_of", F.explode(F.sequence(F.col("day"), end_day))).drop("_ct", "_until", "_last")
 
 
 def daily_scores(typed: DataFrame) -> DataFrame:
