@@ -125,3 +125,57 @@ def test_landed_text_is_ascii_and_values_are_text(spark):
         assert all(ord(c) < 128 for c in r.rt_status_text)
         assert r.rt_status_favorited in ("True", "False", "None")
         assert r.sentiment in (-1, 0, 1)
+
+
+def _paths(obj, base=""):
+    out = set()
+    if isinstance(obj, dict):
+        for k, v in obj.items():
+            p = k if base == "" else f"{base}.{k}"
+            out.add(p)
+            out |= _paths(v, p)
+    elif isinstance(obj, list):
+        for item in obj:
+            out |= _paths(item, base + "[]")
+    return out
+
+
+def test_schema_drift_counts_every_key_path(spark):
+    from echolens.operators.feed import schema_drift
+    from echolens.schemas import READ_PATHS
+
+    t = Tables(spark, data_dir("odd"))
+    want = {}
+    for r in t.feed_messages.collect():
+        try:
+            obj = json.loads(r.value) if r.value else None
+        except ValueError:
+            continue
+        if isinstance(obj, dict):
+            for p in _paths(obj):
+                want[p] = want.get(p, 0) + 1
+    got = {r.path: (r.messages, r.read) for r in schema_drift(t.feed_messages).collect()}
+    assert {p: c for p, (c, _) in got.items()} == want
+    assert all(read == (p in READ_PATHS) for p, (_, read) in got.items())
+
+
+def test_language_mix_by_day(spark):
+    from echolens.operators.feed import language_mix
+
+    t = Tables(spark, data_dir("odd"))
+    want = {}
+    for r in t.feed_messages.collect():
+        try:
+            obj = json.loads(r.value) if r.value else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            lang, rt = "<malformed>", False
+        else:
+            lang = "<absent>" if "lang" not in obj else "<null>" if obj["lang"] is None else str(obj["lang"])
+            rt = obj.get("retweeted_status") is not None
+        key = (r.received_at.date(), lang)
+        n, k = want.get(key, (0, 0))
+        want[key] = (n + 1, k + int(rt))
+    got = {(r.day, r.lang): (r.messages, r.retweets) for r in language_mix(t.feed_messages).collect()}
+    assert got == want
