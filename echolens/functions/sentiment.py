@@ -83,12 +83,15 @@ def lexicon_map_literal(rows) -> Column:
     )
 
 
-def polarity_columns(text: Column | str, lexicon: Column) -> dict[str, Column]:
-    """Polarity, hits, label and exact unit sum of ``text`` with a map lexicon.
+def polarity_columns(tokens: Column | str, lexicon: Column, text: Column | str | None = None) -> dict[str, Column]:
+    """Polarity, hits and label from a column of scoring tokens and a map lexicon.
 
-    Returns expressions only; nothing is shuffled.  A null text scores null.
+    ``tokens`` should be a column reference (see ``with_scoring_tokens``), so
+    the per-token lambda reads neighbours from an already computed array.
+    Returns expressions only; nothing is shuffled.  A null ``text`` (or null
+    tokens) scores null.
     """
-    toks = scoring_tokens(text)
+    toks = _col(tokens)
     units = F.transform(
         toks,
         lambda t, i: F.when(
@@ -105,7 +108,7 @@ def polarity_columns(text: Column | str, lexicon: Column) -> dict[str, Column]:
     polarity = F.when(hits == 0, F.lit(0.0)).otherwise(
         total.cast("double") / (hits.cast("double") * F.lit(float(UNITS_PER_POLARITY)))
     )
-    is_null = _col(text).isNull()
+    is_null = (_col(text) if text is not None else toks).isNull()
     return {
         "polarity": F.when(~is_null, polarity),
         "hits": F.when(~is_null, hits.cast("int")),
@@ -113,6 +116,11 @@ def polarity_columns(text: Column | str, lexicon: Column) -> dict[str, Column]:
     }
 
 
+def with_scoring_tokens(df: DataFrame, text_col: str, name: str = "_scoring_tokens") -> DataFrame:
+    """Add the scoring tokens of ``text_col`` as a column (computed once per row)."""
+    return df.withColumn(name, scoring_tokens(text_col))
+
+
 def bounded_lexicon(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT):
     """The lexicon's ``(word, milli)`` rows when it has at most ``limit`` words, else None.
 
@@ -177,8 +185,9 @@ def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame, keep=("polarit
     """
     rows = bounded_lexicon(lexicon)
     if rows is not None:
-        cols = polarity_columns(text_col, lexicon_map_literal(rows))
-        return df.withColumns({k: cols[k] for k in keep})
+        tok = "_scoring_tokens"
+        cols = polarity_columns(tok, lexicon_map_literal(rows), text_col)
+        return with_scoring_tokens(df, text_col, tok).withColumns({k: cols[k] for k in keep}).drop(tok)
     scores = score_distinct_texts(df.select(text_col).distinct(), text_col, lexicon)
     scores = scores.select(F.col(text_col).alias("_score_text"), *keep)
     return df.join(scores, df[text_col].eqNullSafe(scores["_score_text"]), "left").drop("_score_text")

@@ -137,9 +137,9 @@ def bounded_campaigns(campaigns: DataFrame, limit: int = INLINE_CAMPAIGN_LIMIT):
     return [(r["topic"], list(r["terms"])) for r in sorted(rows, key=lambda r: (r["campaign_id"] is None, r["campaign_id"]))]
 
 
-def _inline_matches(text: Column, campaigns) -> Column:
-    """Array of topics whose terms the text holds, from an inlined campaign list."""
-    runs = term_runs(text)
+def _inline_matches(runs: Column, campaigns) -> Column:
+    """Array of topics whose terms occur among ``runs`` (a column of the text's
+    term runs), from an inlined campaign list."""
     lits = F.array(*[
         F.struct(F.lit(topic).alias("topic"), F.array(*[F.lit(t) for t in terms]).cast("array<string>").alias("terms"))
         for topic, terms in campaigns
@@ -157,7 +157,8 @@ def tag_campaigns(flat: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row per (message, matching campaign) with ``searched_names``; non-matching messages drop."""
     inline = bounded_campaigns(campaigns)
     if inline is not None:
-        return flat.withColumn("searched_names", F.explode(_inline_matches(F.col("rt_text"), inline)))
+        with_runs = flat.withColumn("_runs", term_runs(F.col("rt_text")))
+        return with_runs.withColumn("searched_names", F.explode(_inline_matches(F.col("_runs"), inline))).drop("_runs")
     m = match_terms(flat.select("arrival_id", "rt_text"), ["arrival_id"], "rt_text", campaigns)
     m = m.select("arrival_id", "campaign_id").distinct()
     topics = campaigns.select("campaign_id", F.col("topic").alias("searched_names"))
@@ -192,8 +193,8 @@ def outcomes(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
     c = classify(parse_messages(feed))
     inline = bounded_campaigns(campaigns)
     if inline is not None:
-        matched = F.size(_inline_matches(F.col("m.retweeted_status.text"), inline)) > 0
-        c = c.withColumn("_matched", matched)
+        c = c.withColumn("_runs", term_runs(F.col("m.retweeted_status.text")))
+        c = c.withColumn("_matched", F.size(_inline_matches(F.col("_runs"), inline)) > 0).drop("_runs")
     else:
         ok = c.where(F.col("reject_reason").isNull() & F.col("is_english")).select(
             "arrival_id", F.col("m.retweeted_status.text").alias("rt_text")

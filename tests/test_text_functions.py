@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from echolens.functions.sentiment import lexicon_map_literal, polarity_columns, score_distinct_texts
+from echolens.functions.sentiment import lexicon_map_literal, polarity_columns, score_distinct_texts, with_scoring_tokens
 from echolens.functions.text import clean_text, hashtags, strip_non_ascii, term_runs, trend_words
 
 CLEAN_CASES = [
@@ -64,8 +64,9 @@ def test_sentiment_cases(spark, inline):
     texts = spark.createDataFrame([(t,) for t, _, _ in SENTIMENT_CASES] + [(None,)], "text string")
     lexicon = spark.createDataFrame(TEST_LEXICON, "word string, milli int")
     if inline:
-        cols = polarity_columns("text", lexicon_map_literal(TEST_LEXICON))
-        rows = texts.select("text", cols["polarity"].alias("polarity"), cols["label"].alias("label")).collect()
+        cols = polarity_columns("toks", lexicon_map_literal(TEST_LEXICON), "text")
+        rows = with_scoring_tokens(texts, "text", "toks").select(
+            "text", cols["polarity"].alias("polarity"), cols["label"].alias("label")).collect()
     else:
         rows = score_distinct_texts(texts, "text", lexicon).collect()
     got = {r.text: (r.polarity, r.label) for r in rows}
