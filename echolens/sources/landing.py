@@ -94,3 +94,11 @@ def _fill_file_columns(df: DataFrame) -> DataFrame:
 def landing_records_only(df: DataFrame) -> DataFrame:
     """Just the landing columns, in landing order."""
     return df.select(*LANDING_COLUMNS)
+
+
+def encode_json_lines(records: DataFrame) -> DataFrame:
+    """Each landing record as one JSON line in a ``value`` column, nulls kept as JSON nulls.
+
+    The form a record takes on a delivery stream or message queue.
+    """
+    return records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value"))

@@ -22,6 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from echolens.operators.landing import serving_rows, valid_status
 from echolens.schemas import LANDED_TABLE_SCHEMA, SERVING_COLUMNS
+from echolens.sources.jdbc import sink_jdbc_append
 from echolens.sources.landing import read_landing
 
 DEFAULT_REFRESH = "15 minutes"
@@ -51,6 +52,13 @@ def serving_load(spark: SparkSession, landing_root: str, table: str, location: s
     return spark.read.table(table)
 
 
+def serving_load_jdbc(spark: SparkSession, landing_root: str, url: str, table: str, options: dict | None = None,
+                      month: str = "2026-10", topic: str | None = None, connections: int | None = None) -> None:
+    """The same monthly load appended to a database table over JDBC."""
+    rows = serving_rows(read_landing(spark, landing_root, month=month, topic=topic))
+    sink_jdbc_append(rows, url, table, options, num_partitions=connections)
+
+
 def first_copies(batch: DataFrame) -> DataFrame:
     """The first landed copy of each status id, by ``landed_at`` then ``landing_file``."""
     rows = valid_status(batch)

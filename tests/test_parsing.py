@@ -34,3 +34,13 @@ def test_feed_timestamp_and_utc_parts(spark):
     ).first()
     assert parts.d == dt.date(2026, 11, 1)
     assert parts.h == dt.datetime(2026, 11, 1, 23, 0)
+
+
+def test_json_lines_keep_nulls(spark):
+    import json
+
+    from echolens.sources.landing import encode_json_lines
+
+    df = spark.createDataFrame([("1", None, True)], "status_id string, rt_status_user_location string, rt_status_retweeted boolean")
+    line = encode_json_lines(df).first().value
+    assert json.loads(line) == {"status_id": "1", "rt_status_user_location": None, "rt_status_retweeted": True}
