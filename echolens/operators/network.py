@@ -302,25 +302,27 @@ def weighted_retweet_graph(edges: DataFrame) -> DataFrame:
     )
 
 
-def _round_result(df: DataFrame, prev: DataFrame | None, round_no: int, cut_every: int) -> DataFrame:
-    """Materialise one round of an iterative job, cutting lineage every few rounds."""
+def _round_result(df: DataFrame, round_no: int, cut_every: int) -> DataFrame:
+    """Keep one round of an iterative job, cutting lineage every few rounds.
+
+    The caller materialises the result (its convergence check is an action)
+    before releasing the previous round.
+    """
     if round_no % cut_every == 0:
-        out = cut_lineage(df)
-    else:
-        out = df.persist()
-    if prev is not None and prev.is_cached:
-        prev.unpersist()
-    return out
+        return cut_lineage(df)
+    return df.persist()
 
 
 def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300,
-             cut_every: int = 8) -> DataFrame:
+             cut_every: int = 1) -> DataFrame:
     """PageRank by power iteration over a weighted edge list ``(src, dst, w)``.
 
     The rank of nodes without out-edges is spread uniformly.  Each round is
     one join of ranks with the normalised edges and one aggregation, plus a
     single small action that returns both the L1 change and the next
     round's dangling mass; the loop stops when the change is below ``tol``.
+    A round reads the previous ranks twice, so an uncut plan would double
+    every round: lineage is cut every ``cut_every`` rounds (default: each).
     """
     g = graph.where(F.col("w") > 0)
     nodes = cut_lineage(g.select(F.col("src").alias("node")).union(g.select(F.col("dst").alias("node"))).distinct())
@@ -336,6 +338,7 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         )
     )
     dangling = ranks.where(~F.col("_out")).agg(F.sum("pr")).collect()[0][0] or 0.0
+    previous = None
     for i in range(1, max_rounds + 1):
         flow = norm.join(ranks.select(F.col("node").alias("src"), "pr"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("pr") * F.col("p")).alias("_in")
@@ -345,11 +348,14 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("pr"), "_out",
             F.col("pr").alias("_old"),
         )
-        new = _round_result(new, ranks, i, cut_every)
+        new = _round_result(new, i, cut_every)
         stats = new.agg(
             F.sum(F.abs(F.col("pr") - F.col("_old"))).alias("delta"),
             F.sum(F.when(~F.col("_out"), F.col("pr")).otherwise(0.0)).alias("dangling"),
         ).collect()[0]
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         ranks = new.drop("_old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
