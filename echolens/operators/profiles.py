@@ -158,10 +158,12 @@ def merge_profile_history(history: DataFrame, new_states: DataFrame) -> DataFram
     """
     touched = new_states.select("author_id").distinct()
     current = history.where(F.col("is_current")).join(touched, "author_id", "left_semi")
-    kept = history.join(current.select("author_id", "valid_from"), ["author_id", "valid_from"], "left_anti")
+    kept = history.join(current.select("author_id", "valid_from"), ["author_id", "valid_from"], "left_anti").select(
+        *history.columns
+    )
     seed = current.select("author_id", *STATE, F.col("valid_from").alias("at"), F.lit(None).cast("bigint").alias("seq"))
     fresh = profile_history(seed.unionByName(new_states.select(*seed.columns)))
-    return kept.unionByName(fresh)
+    return kept.unionByName(fresh).select(*history.columns)
 
 
 def author_profile_history(profiles: DataFrame, typed: DataFrame) -> DataFrame:
