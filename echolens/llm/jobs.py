@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolens.llm import encoding, host_rules, language, nearest, packing, web_archive
+from echolens.llm import encoding, host_rules, importance, language, near_duplicates, nearest, packing, web_archive
 from echolens.session import shared_scratch
 from echolens.sources.tables import read_table
 
@@ -60,3 +60,14 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all others."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn by how much they resemble those labelled as good."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("wanted"))
+    return importance.resample(read_table(spark, tables_dir, "documents"), labels)
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.duplicate_classes(read_table(spark, tables_dir, "documents"))
