@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolens.llm import encoding, host_rules, importance, language, near_duplicates, nearest, packing, web_archive
+from echolens.llm import encoding, host_rules, importance, language, main_text, near_duplicates, nearest, packing, secret_scan, web_archive
 from echolens.session import shared_scratch
 from echolens.sources.tables import read_table
 
@@ -71,3 +71,15 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = main_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials, and how many candidates were looked at."""
+    found = secret_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "scan.candidates", "scan.secrets", F.sha2("scan.masked", 256).alias("masked_sha256"))
