@@ -15,6 +15,7 @@ Ids are kept as binary columns of little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,12 +25,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 PIECE_CHARS = 16_384
 FIRST_WINDOW = 48
-MEMO_WORDS = 400_000
-SLICE_BYTES = 12_000_000
+EDGE_CHARS = 96
+BREAKS = " \n\t"
+BREAK = re.compile(f"[{BREAKS}]")
+MEMO_WORDS = 250_000
+SLICE_BYTES = 6_000_000
 WORDS_A_CALL = 256
 
 
@@ -169,9 +173,9 @@ class TextEncoder:
         return None
 
     def join_all(self, pieces: list[tuple], texts: list[str]) -> np.ndarray:
-        """Ids of the whole text: neighbouring pieces are joined two by two until one is left."""
+        """Ids of a text cut into ``texts``: neighbouring pieces are joined two by two until one is left."""
         begins = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).tolist()
-        level = [(p, t, b) for p, t, b in zip(pieces, texts, begins, strict=False)]
+        level = [((ids, starts + b, ends + b), t, b) for (ids, starts, ends), t, b in zip(pieces, texts, begins, strict=False)]
         while len(level) > 1:
             above = []
             for (a, s, at), (b, t, cut) in zip(level[::2], level[1::2], strict=False):
@@ -179,6 +183,50 @@ class TextEncoder:
             level = above + level[len(level) - len(level) % 2:]
         return level[0][0][0]
 
+    def encode_pieces(self, texts: list[str]) -> list[dict]:
+        """Encode pieces of long texts by themselves.
+
+        A piece with white space has exact ids between two of its breaks; its
+        ``head`` and ``tail`` are left as text for its neighbours to join.  A
+        piece without has all its ids with the characters where they begin and end.
+        """
+        out, inner = [], []
+        for text in texts:
+            found = BREAK.search(text, EDGE_CHARS)
+            first = found.start() if found else len(text)
+            last = max(text.rfind(c, first, max(first, len(text) - EDGE_CHARS)) for c in BREAKS)
+            if last < 0:
+                ids, starts, ends = self.pieces(text, 0)
+                out.append({"head": text, "ids": ids.tobytes(), "tail": None, "starts": starts.tobytes(), "ends": ends.tobytes()})
+            else:
+                out.append({"head": text[:first], "ids": None, "tail": text[last:], "starts": None, "ends": None})
+                inner.append(text[first:last])
+        whole = iter(self.encode(pa.array(inner, pa.string())).to_pylist())
+        return [x if x["ids"] is not None else x | {"ids": next(whole)} for x in out]
+
+    def join_pieces(self, pieces: list[dict]) -> bytes:
+        """Ids of a whole text from its encoded pieces in order."""
+        out, texts, open_pieces = [], [], []
+
+        def close() -> None:
+            if texts:
+                out.append(self.join_all(open_pieces, texts).tobytes())
+                texts.clear()
+                open_pieces.clear()
+
+        for x in pieces:
+            texts.append(x["head"])
+            if x["tail"] is None:
+                open_pieces.append((np.frombuffer(x["ids"], np.uint32), np.frombuffer(x["starts"], np.int64), np.frombuffer(x["ends"], np.int64)))
+                continue
+            open_pieces.append(self.pieces(x["head"], 0))
+            close()
+            out.append(x["ids"])
+            texts.append(x["tail"])
+            open_pieces.append(self.pieces(x["tail"], 0))
+        close()
+        return b"".join(out)
+
 
 def by_bytes(texts: pa.Array) -> Iterator[pa.Array]:
     """The array in slices of bounded size; one text is never cut."""
@@ -239,52 +287,39 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", piece
 
     short = rows.where(~long).mapInArrow(whole, with_ids)
 
-    # Rows are known again by their content's digest and a number for all columns; equal rows meet and are counted.
-    cut = StructType([kept, StructField("key", StringType()), *_piece_fields(("number", "copies"), ("piece",))])
+    # The pieces of a row meet again by the digest of all its columns; rows that are equal in all of them share one.
+    key = F.sha2(F.concat_ws("\n", F.to_json(F.struct("others")), F.sha2("content", 256)), 256)
+    cut = "others {0}, key string, number long, piece string".format(kept.dataType.simpleString())
+    encoded = StructType([kept, *(StructField(n, k()) for n, k in (
+        ("key", StringType), ("number", LongType), ("head", StringType), ("ids", BinaryType), ("tail", StringType), ("starts", BinaryType), ("ends", BinaryType)))])
 
     def cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for i in range(len(b)):
-                pieces = text_pieces(b.column("content")[i].as_py(), piece_chars)
+                pieces = text_pieces(b.column(2)[i].as_py(), piece_chars)
                 n = len(pieces)
-                yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([b.column("others").slice(i, 1)] + [pa.nulls(n - 1, b.column("others").type)]),
-                    pa.array([b.column("key")[i].as_py()] * n), pa.array(range(n), pa.int64()), pa.array([b.column("copies")[i].as_py()] * n, pa.int64()), pa.array(pieces)], names=cut.names)
-
-    encoded = StructType([*cut, StructField("ids", BinaryType()), StructField("starts", BinaryType()), StructField("ends", BinaryType())])
+                first = pa.concat_arrays([b.column(0).slice(i, 1), pa.nulls(n - 1, b.column(0).type)])
+                yield pa.RecordBatch.from_arrays([first, pa.array([b.column(1)[i].as_py()] * n), pa.array(range(n), pa.int64()), pa.array(pieces)], names=["others", "key", "number", "piece"])
 
     def encoding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for i in range(len(b)):
-                found = text_encoder(tokenizer_path).pieces(b.column("piece")[i].as_py(), 0)
-                yield pa.RecordBatch.from_arrays([*b.slice(i, 1).columns, *(pa.array([x.tobytes()]) for x in found)], names=encoded.names)
-
-    joined = StructType([*with_ids, *_piece_fields(("copies",), ())])
+            for at in range(0, len(b), 200):
+                part = b.slice(at, 200)
+                found = text_encoder(tokenizer_path).encode_pieces(part.column(3).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], *(pa.array([x[f.name] for x in found], pa.string() if f.dataType == StringType() else pa.binary()) for f in encoded[3:])], names=encoded.names)
 
     def joining(table: pa.Table) -> pa.Table:
-        table = table.sort_by("number")
-        texts, at, pieces = table["piece"].to_pylist(), 0, []
-        for i, t in enumerate(texts):
-            ids, starts, ends = (np.frombuffer(table[c][i].as_py(), kind) for c, kind in (("ids", np.uint32), ("starts", np.int64), ("ends", np.int64)))
-            pieces.append((ids, starts + at, ends + at))
-            at += len(t)
-        ids = text_encoder(tokenizer_path).join_all(pieces, texts)
-        return pa.table([table["others"].slice(0, 1), pa.array([ids.tobytes()]), table["copies"].slice(0, 1)], names=joined.names)
+        rows = {r["number"]: r for r in table.drop_columns(["others", "key"]).to_pylist()}
+        ids = text_encoder(tokenizer_path).join_pieces([rows[i] for i in range(len(rows))])
+        others = table["others"].filter(pc.equal(table["number"], 0))
+        return pa.table([others, pa.array([ids] * len(others), pa.binary())], names=with_ids.names)
 
-    key = F.sha2(F.concat_ws("\n", F.to_json(F.struct("others")), F.sha2("content", 256)), 256)
-    distinct = rows.where(long).withColumn("key", key).groupBy("key").agg(F.first("others").alias("others"), F.first("content").alias("content"), F.count("*").alias("copies"))
-    parts = distinct.mapInArrow(cutting, cut).repartition("key", "number").mapInArrow(encoding, encoded)
-    whole_long = parts.groupBy("key").applyInArrow(joining, joined).select("others", "token_ids", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
+    parts = rows.where(long).select("others", key.alias("key"), "content").mapInArrow(cutting, cut).repartition("key", "number").mapInArrow(encoding, encoded)
+    whole_long = parts.groupBy("key").applyInArrow(joining, with_ids)
     both = short.unionByName(whole_long)
     return both.select(*[F.col("others")[c].alias(c) for c in others], "token_ids")
 
 
-def _piece_fields(numbers: tuple, strings: tuple) -> list[StructField]:
-    from pyspark.sql.types import LongType
-
-    return [StructField(n, LongType()) for n in numbers] + [StructField(n, StringType()) for n in strings]
-
-
 def decode_texts(encoded: DataFrame, tokenizer_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add column ``into``: the text that binary column ``ids`` stands for.  Null ids give an empty text."""
     out = StructType([*encoded.schema, StructField(into, StringType())])
