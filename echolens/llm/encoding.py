@@ -99,14 +99,9 @@ class TextEncoder:
         texts = pc.fill_null(texts.cast(pa.string()), "")
         # These four separators count as white space when words are split here, but not in the tokenizer.
         odd = pc.match_substring_regex(texts, "[\x1c-\x1f]")
-        out = []
-        for part in by_bytes(pc.if_else(odd, "", texts)):
-            out.append(self.encode_column(part))
-        found = pa.concat_arrays(out) if out else pa.array([], pa.binary())
         if pc.any(odd).as_py():
-            whole = [self.pieces(t, 0)[0].tobytes() if o else None for t, o in zip(texts.to_pylist(), odd.to_pylist(), strict=True)]
-            found = pc.if_else(odd, pa.array(whole, pa.binary()), found)
-        return found
+            return pa.array([self.pieces(t, 0)[0].tobytes() if o else self.encode(pa.array([t]))[0].as_py() for t, o in zip(texts.to_pylist(), odd.to_pylist(), strict=True)], pa.binary())
+        return pa.concat_arrays([pa.array([], pa.binary()), *map(self.encode_column, by_bytes(texts))])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Each text that the ids stand for: the tokens, parted by one space."""
