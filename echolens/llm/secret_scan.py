@@ -21,9 +21,11 @@ TREES, DEPTH = 20, 6
 MASK = "[secret]"
 
 NAMES = "password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth[a-z]*|bearer"
+# Cheap looks at the characters in front come first, as they are taken at every place of every text.
 CANDIDATE = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]*PRIVATE KEY-----)?"
-    rf"|(?<=(?i:{NAMES.replace('?', '{0,1}').replace('*', '{0,10}')})[\"']{{0,1}}\s{{0,2}}[=:]\s{{0,2}}[\"']{{0,1}})[^\s\"',;<>|]{{6,}}"
+    r"|(?<=[\s=:\"'])(?<=[=:][\"']|[=:]|[=:]\s|[=:]\s[\"'])"
+    rf"(?<=(?i:{NAMES.replace('?', '{0,1}').replace('*', '{0,10}')})[\"']{{0,1}}\s{{0,2}}[=:]\s{{0,1}}[\"']{{0,1}})[^\s\"',;<>|]{{6,}}"
     r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}")
 KNOWN = "^(AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|AIza|eyJ|-----BEGIN)"
 # Words that people put into names, paths and placeholders.
@@ -74,7 +76,7 @@ def labelled_findings(spark: SparkSession, copies: int = 120) -> DataFrame:
         ("and ", cut(number, 13, 4), 0), ("card ", cut(number, 14, 3), 0), ("order ", cut(number, 12), 0), ("of ", join("4", cut(number, 15)), 0), ("call ", join("555-0", cut(number, 9)), 0), ("the ", join(word, other, "2"), 0), ("id=", cut(number, 12, 4), 0),
         ("images/", join(cut(digest, 32), ""), 0), ("static.", join(word, "-", cut(digest, 8)), 0),
     ]
-    rows = spark.range(copies).crossJoin(spark.range(len(forms)).toDF("form"))  # a fixed number of made-up rows
+    rows = spark.range(copies * len(forms)).withColumn("form", F.col("id") % len(forms))
     choose = lambda i: F.element_at(F.array(*(f[i] if isinstance(f[i], Column) else F.lit(f[i]) for f in forms)), (F.col("form") + 1).cast("int"))
     return rows.select(choose(0).alias("before"), choose(1).alias("candidate"), F.lit(" ").alias("after"), choose(2).cast("double").alias("label"))
 
