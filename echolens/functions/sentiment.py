@@ -13,12 +13,9 @@ Rules (a lexicon method with intensifiers and negation):
 Contributions are summed exactly as integers in units of 1/4000 (``milli``
 times 4, 6, -2 or -3), so cancelling words give a label of exactly 0.
 
-Two evaluation strategies share these rules:
-
-* ``polarity_columns`` looks words up in a map literal - no shuffle at all -
-  and is used when the lexicon is small (the usual case: a few thousand words);
-* ``score_distinct_texts`` explodes tokens and joins them with the lexicon
-  table, for lexicons too large to inline into a plan.
+Each distinct text is scored once: its tokens are joined with the lexicon
+table, so a lexicon of any size is handled alike, and the scores are joined
+back on the text.
 """
 
 from __future__ import annotations
@@ -36,9 +33,6 @@ NEGATORS = ("no", "not", "never")
 UNITS_PER_POLARITY = 4000
 PLAIN, INTENSIFIED, NEGATED, NEGATED_INTENSIFIED = 4, 6, -2, -3
 
-# Lexicons up to this many words are inlined as a map literal.
-INLINE_LEXICON_LIMIT = 20_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -71,71 +65,6 @@ def _clip(units: Column) -> Column:
     return F.least(F.greatest(units, F.lit(-UNITS_PER_POLARITY)), F.lit(UNITS_PER_POLARITY))
 
 
-def lexicon_map_literal(rows) -> Column:
-    """A ``map<string,int>`` literal from ``(word, milli)`` pairs."""
-    words = [r[0] for r in rows]
-    millis = [int(r[1]) for r in rows]
-    if not words:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(w) for w in words]),
-        F.array(*[F.lit(m) for m in millis]).cast("array<int>"),
-    )
-
-
-def polarity_columns(tokens: Column | str, lexicon: Column, text: Column | str | None = None) -> dict[str, Column]:
-    """Polarity, hits and label from a column of scoring tokens and a map lexicon.
-
-    ``tokens`` should be a column reference (see ``with_scoring_tokens``), so
-    the per-token lambda reads neighbours from an already computed array.
-    Returns expressions only; nothing is shuffled.  A null ``text`` (or null
-    tokens) scores null.
-    """
-    toks = _col(tokens)
-    units = F.transform(
-        toks,
-        lambda t, i: F.when(
-            F.try_element_at(lexicon, t).isNotNull(),
-            _clip(
-                F.try_element_at(lexicon, t).cast("bigint")
-                * _weight(F.get(toks, i - 1), F.get(toks, i - 2))
-            ),
-        ),
-    )
-    hit_units = F.filter(units, lambda u: u.isNotNull())
-    total = F.aggregate(hit_units, F.lit(0).cast("bigint"), lambda acc, u: acc + u)
-    hits = F.size(hit_units)
-    polarity = F.when(hits == 0, F.lit(0.0)).otherwise(
-        total.cast("double") / (hits.cast("double") * F.lit(float(UNITS_PER_POLARITY)))
-    )
-    is_null = (_col(text) if text is not None else toks).isNull()
-    return {
-        "polarity": F.when(~is_null, polarity),
-        "hits": F.when(~is_null, hits.cast("int")),
-        "label": F.when(~is_null, F.signum(total).cast("int")),
-    }
-
-
-def with_scoring_tokens(df: DataFrame, text_col: str, name: str = "_scoring_tokens") -> DataFrame:
-    """Add the scoring tokens of ``text_col`` as a column (computed once per row)."""
-    return df.withColumn(name, scoring_tokens(text_col))
-
-
-def bounded_lexicon(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT):
-    """The lexicon's ``(word, milli)`` rows when it has at most ``limit`` words, else None.
-
-    Only ``limit + 1`` rows are ever fetched, so the size check itself is bounded.
-    """
-    rows = lexicon.select("word", "milli").where(F.col("word").isNotNull() & F.col("milli").isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    # a word listed twice keeps one polarity; take the first by value for determinism
-    best = {}
-    for w, m in sorted((r[0], r[1]) for r in rows):
-        best.setdefault(w, m)
-    return sorted(best.items())
-
-
 def score_distinct_texts(texts: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Score each distinct text by exploding its tokens and joining the lexicon.
 
@@ -178,16 +107,7 @@ def score_distinct_texts(texts: DataFrame, text_col: str, lexicon: DataFrame) ->
 
 
 def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame, keep=("polarity", "hits", "label")) -> DataFrame:
-    """Add sentiment columns for ``text_col`` to ``df``.
-
-    A small lexicon is inlined (no shuffle); a large one is joined, scoring
-    each distinct text once and joining the scores back on the text.
-    """
-    rows = bounded_lexicon(lexicon)
-    if rows is not None:
-        tok = "_scoring_tokens"
-        cols = polarity_columns(tok, lexicon_map_literal(rows), text_col)
-        return with_scoring_tokens(df, text_col, tok).withColumns({k: cols[k] for k in keep}).drop(tok)
+    """Add sentiment columns for ``text_col`` to ``df``, scoring each distinct text once."""
     scores = score_distinct_texts(df.select(text_col).distinct(), text_col, lexicon)
     scores = scores.select(F.col(text_col).alias("_score_text"), *keep)
     return df.join(scores, df[text_col].eqNullSafe(scores["_score_text"]), "left").drop("_score_text")

@@ -10,8 +10,8 @@ absent key from a JSON null.  Each message then gets exactly one outcome:
 * ``no_term`` - acceptable but matching no campaign;
 * ``landed`` - one landing record per matching campaign.
 
-All steps are column expressions plus, for campaign matching, either an
-inlined term list (small campaign tables) or a join with the term words.
+All steps are column expressions, but for campaign matching, which joins the
+texts' words with the campaigns' terms.
 The same functions run on a batch DataFrame and inside a stream's batches.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from echolens.functions.parsing import decimal_long, utc_day
 from echolens.functions.sentiment import score_texts
-from echolens.functions.text import is_ascii, strip_non_ascii, term_runs
+from echolens.functions.text import is_ascii, strip_non_ascii
 from echolens.operators.topics import match_terms
 from echolens.schemas import CORRUPT_FIELD, FLATTENED_PATHS, LANDING_COLUMNS, MESSAGE_SCHEMA_WITH_CORRUPT
 
@@ -34,60 +34,64 @@ NON_ENGLISH = "non_english"
 NO_TERM = "no_term"
 LANDED = "landed"
 
-# Campaign tables up to this many rows are inlined into the matching expression.
-INLINE_CAMPAIGN_LIMIT = 1_000
+# Read paths whose values must be JSON strings (or null).
+TEXT_PATHS = (
+    "lang", "created_at", "retweeted_status.created_at", "retweeted_status.text", "retweeted_status.user.name",
+    "retweeted_status.user.screen_name", "retweeted_status.user.location", "retweeted_status.user.profile_image_url",
+)
+
+
+def whole_object(value: Column) -> Column:
+    """The message as a variant if it is one complete JSON object and nothing else, or else null.
+
+    The parser stops at the end of the first value, so the text is parsed as
+    the first of two array elements: whatever follows the object then breaks
+    the array or takes the place of the second element.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+    alone = F.try_variant_get(both, F.lit("$[1]"), "string") == F.lit("end")
+    first = F.try_variant_get(both, F.lit("$[0]"), "variant")
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
+def _wrong_text(v: Column) -> Column:
+    """True when a text path holds something other than a string or null."""
+    wrong = F.lit(False)
+    for path in TEXT_PATHS:
+        kind = F.schema_of_variant(F.try_variant_get(v, F.lit(f"$.{path}"), "variant"))
+        wrong = wrong | F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
+    return wrong
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
-    """Add ``m`` (declared-schema struct), ``malformed`` and ``v`` (variant, where needed).
+    """Add ``m`` (declared-schema struct), ``malformed`` and ``v`` (the message as a variant).
 
-    The declared-schema parse flags truncated or non-object JSON and values
-    of the wrong type.  A JSON null and an absent key both read as null
-    there, so messages whose answer depends on that difference - English
-    retweets with a null among the read paths - are parsed once more as a
-    variant; every other message is parsed once.
+    The declared-schema parse flags numbers, flags and objects of the wrong
+    type.  It turns anything into text, stops at the end of the first object
+    and reads an absent key like a JSON null; the variant tells these apart.
     """
     m = F.from_json(
         F.col("value"), MESSAGE_SCHEMA_WITH_CORRUPT,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
-    out = feed.withColumn("m", m)
-    malformed = (
-        F.col("value").isNull()
-        | (F.trim(F.col("value")) == "")
-        | F.col("m").isNull()
-        | F.col(f"m.{CORRUPT_FIELD}").isNotNull()
-    )
-    out = out.withColumn("malformed", malformed)
-    leaf_null = None
-    for path, _ in FLATTENED_PATHS:
-        part = F.col(f"m.{path}").isNull()
-        leaf_null = part if leaf_null is None else leaf_null | part
-    needs = ~F.col("malformed") & (F.col("m.lang") == F.lit("en")) & F.col("m.retweeted_status").isNotNull() & leaf_null
-    return out.withColumn("v", F.when(needs, F.try_parse_json("value")))
+    out = feed.withColumn("m", m).withColumn("v", whole_object(F.col("value")))
+    malformed = F.col("v").isNull() | F.col("m").isNull() | F.col(f"m.{CORRUPT_FIELD}").isNotNull() | _wrong_text(F.col("v"))
+    return out.withColumn("malformed", malformed)
 
 
 def _present(path: str) -> Column:
-    """True when the key path exists in the message (its value may be JSON null).
-
-    Only consulted when some read path is null; otherwise every path is present.
-    """
-    return F.col("v").isNull() | F.try_variant_get(F.col("v"), F.lit(f"$.{path}"), "variant").isNotNull()
+    """True when the key path exists in the message (its value may be JSON null)."""
+    return F.try_variant_get(F.col("v"), F.lit(f"$.{path}"), "variant").isNotNull()
 
 
 def classify(parsed: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (null when not rejected) and ``is_english``."""
     rt = F.col("m.retweeted_status")
     english = F.coalesce(F.col("m.lang") == F.lit("en"), F.lit(False))
-    leaf_null = None
-    all_present = None
-    for path, _ in FLATTENED_PATHS:
-        p = _present(path)
-        all_present = p if all_present is None else all_present & p
-        n = F.col(f"m.{path}").isNull()
-        leaf_null = n if leaf_null is None else leaf_null | n
     # a null leaf whose key is present is allowed, except the post text
-    missing = (leaf_null & (F.col("v").isNull() | ~all_present)) | F.col("m.retweeted_status.text").isNull()
+    missing = F.col("m.retweeted_status.text").isNull()
+    for path, _ in FLATTENED_PATHS:
+        missing = missing | (F.col(f"m.{path}").isNull() & ~_present(path))
     non_ascii = ~F.coalesce(is_ascii(F.col("m.retweeted_status.user.name")), F.lit(True)) | ~F.coalesce(
         is_ascii(F.col("m.retweeted_status.user.location")), F.lit(True)
     )
@@ -126,44 +130,16 @@ def flatten(accepted: DataFrame, with_retweeter: bool = False) -> DataFrame:
     return accepted.select(*keep, *cols, *extra, F.col("m.retweeted_status.text").alias("rt_text"))
 
 
-def bounded_campaigns(campaigns: DataFrame, limit: int = INLINE_CAMPAIGN_LIMIT):
-    """``[(topic, terms)]`` in campaign-id order when there are at most ``limit`` campaigns, else None."""
-    rows = (
-        campaigns.where(F.col("topic").isNotNull() & F.col("terms").isNotNull())
-        .select("campaign_id", "topic", "terms").limit(limit + 1).collect()
-    )
-    if len(rows) > limit:
-        return None
-    return [(r["topic"], list(r["terms"])) for r in sorted(rows, key=lambda r: (r["campaign_id"] is None, r["campaign_id"]))]
-
-
-def _inline_matches(runs: Column, campaigns) -> Column:
-    """Array of topics whose terms occur among ``runs`` (a column of the text's
-    term runs), from an inlined campaign list."""
-    lits = F.array(*[
-        F.struct(F.lit(topic).alias("topic"), F.array(*[F.lit(t) for t in terms]).cast("array<string>").alias("terms"))
-        for topic, terms in campaigns
-    ]) if campaigns else F.array().cast("array<struct<topic:string,terms:array<string>>>")
-
-    def term_ok(t):
-        words = F.filter(F.split(t, " "), lambda w: w != "")
-        return (F.size(words) > 0) & F.forall(words, lambda w: F.array_contains(runs, w))
-
-    hit = F.filter(lits, lambda c: F.exists(c["terms"], term_ok))
-    return F.transform(hit, lambda c: c["topic"])
-
-
 def tag_campaigns(flat: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One row per (message, matching campaign) with ``searched_names``; non-matching messages drop."""
-    inline = bounded_campaigns(campaigns)
-    if inline is not None:
-        with_runs = flat.withColumn("_runs", term_runs(F.col("rt_text")))
-        return with_runs.withColumn("searched_names", F.explode(_inline_matches(F.col("_runs"), inline))).drop("_runs")
-    m = match_terms(flat.select("arrival_id", "rt_text"), ["arrival_id"], "rt_text", campaigns)
-    m = m.select("arrival_id", "campaign_id").distinct()
-    topics = campaigns.select("campaign_id", F.col("topic").alias("searched_names"))
-    tags = m.join(topics, "campaign_id").select(F.col("arrival_id").alias("_aid"), "searched_names")
-    return flat.join(tags, flat["arrival_id"] == tags["_aid"]).drop("_aid")
+    """One row per (message, matching campaign) with ``searched_names``; non-matching messages drop.
+
+    Distinct texts are matched by joining their words with the campaigns'
+    terms, so any number of campaigns is handled alike.
+    """
+    texts = flat.select(F.col("rt_text").alias("_text")).distinct()
+    m = match_terms(texts, ["_text"], "_text", campaigns).select("_text", "campaign_id").distinct()
+    tags = m.join(campaigns.select("campaign_id", F.col("topic").alias("searched_names")), "campaign_id").select("_text", "searched_names")
+    return flat.join(tags, flat["rt_text"] == tags["_text"]).drop("_text")
 
 
 def ingest(feed: DataFrame, campaigns: DataFrame, lexicon: DataFrame, with_retweeter: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -191,16 +167,9 @@ def ingest(feed: DataFrame, campaigns: DataFrame, lexicon: DataFrame, with_retwe
 def outcomes(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Every message with exactly one outcome (reject reason, filtered or landed)."""
     c = classify(parse_messages(feed))
-    inline = bounded_campaigns(campaigns)
-    if inline is not None:
-        c = c.withColumn("_runs", term_runs(F.col("m.retweeted_status.text")))
-        c = c.withColumn("_matched", F.size(_inline_matches(F.col("_runs"), inline)) > 0).drop("_runs")
-    else:
-        ok = c.where(F.col("reject_reason").isNull() & F.col("is_english")).select(
-            "arrival_id", F.col("m.retweeted_status.text").alias("rt_text")
-        )
-        m = match_terms(ok, ["arrival_id"], "rt_text", campaigns).select(F.col("arrival_id").alias("_aid")).distinct()
-        c = c.join(m.withColumn("_matched", F.lit(True)), c["arrival_id"] == m["_aid"], "left").drop("_aid")
+    ok = c.where(F.col("reject_reason").isNull() & F.col("is_english")).select(F.col("m.retweeted_status.text").alias("_text")).distinct()
+    m = match_terms(ok, ["_text"], "_text", campaigns).select("_text").distinct().withColumn("_matched", F.lit(True))
+    c = c.join(m, F.col("m.retweeted_status.text") == m["_text"], "left").drop("_text")
     outcome = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(~F.col("is_english"), F.lit(NON_ENGLISH))
@@ -221,8 +190,9 @@ def reject_summary(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def language_mix(feed: DataFrame) -> DataFrame:
     """Messages and retweets per language code and day, malformed ones included."""
-    v = F.try_parse_json("value")
-    is_object = F.json_object_keys("value").isNotNull() & v.isNotNull()
+    feed = feed.withColumn("_v", whole_object(F.col("value")))
+    v = F.col("_v")
+    is_object = v.isNotNull()
     lang_v = F.try_variant_get(v, F.lit("$.lang"), "variant")
     lang = (
         F.when(~is_object, F.lit("<malformed>"))
@@ -237,7 +207,7 @@ def language_mix(feed: DataFrame) -> DataFrame:
     )
 
 
-def key_paths(feed: DataFrame, max_depth: int = 64) -> DataFrame:
+def key_paths(feed: DataFrame) -> DataFrame:
     """``(arrival_id, path)`` for every object key path of each JSON-object message.
 
     Paths are dot-separated; keys of objects inside arrays appear as
@@ -247,12 +217,10 @@ def key_paths(feed: DataFrame, max_depth: int = 64) -> DataFrame:
     from echolens.session import cut_lineage
 
     spark = feed.sparkSession
-    root = feed.select("arrival_id", F.try_parse_json("value").alias("v")).where(
-        F.json_object_keys("value").isNotNull() & F.col("v").isNotNull()
-    )
+    root = feed.select("arrival_id", whole_object(F.col("value")).alias("v")).where(F.col("v").isNotNull())
     frontier = root.select("arrival_id", F.lit("").alias("base"), "v")
     found = []
-    for _ in range(max_depth):
+    while True:
         ex = frontier.lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
         child = F.when(F.col("key").isNull(), F.concat(F.col("base"), F.lit("[]"))).when(
             F.col("base") == "", F.col("key")

@@ -360,10 +360,12 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
     return ranks.select(F.col("node").alias("user_id"), F.col("pr").alias("pagerank"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Least-id component label of every node of an undirected edge list.
 
     Alternates min-label propagation along edges with pointer jumping
@@ -375,7 +377,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     nodes = und.select(F.col("src").alias("node")).union(edges.select(F.col("src").alias("node"))).union(
         edges.select(F.col("dst").alias("node"))).distinct()
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         prop = und.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_l")), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("_l").alias("_m"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echolens.functions.parsing import utc_day
+from echolens.session import path_exists
 
 COUNTERS = (
     ("followers", "followers_count"),
@@ -66,10 +67,9 @@ def author_profile_upsert(profiles: DataFrame, typed: DataFrame) -> DataFrame:
 
 def read_current_version(spark: SparkSession, root: str) -> DataFrame | None:
     """Latest version of a versioned table (``<root>/version=<n>``), or None if there is none."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
+    if not path_exists(spark, root):
         return None
+    df = spark.read.parquet(root)
     if "version" not in df.columns:
         return df
     top = df.agg(F.max("version")).collect()[0][0]

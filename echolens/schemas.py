@@ -78,9 +78,9 @@ FLATTENED_PATHS = (
     ("retweeted_status.user.statuses_count", "rt_status_user_statuses_count"),
 )
 
-# Paths the ingest reads: the language filter, the flattened paths and their parents.
+# Paths the ingest reads: the language filter, the retweeter's id, the flattened paths and all their parents.
 READ_PATHS = frozenset(
-    ["lang", "retweeted_status", "retweeted_status.user"] + [p for p, _ in FLATTENED_PATHS]
+    ["lang", "user", "user.id", "retweeted_status", "retweeted_status.user"] + [p for p, _ in FLATTENED_PATHS]
 )
 
 LANDING_COLUMNS = tuple(name for _, name in FLATTENED_PATHS) + ("searched_names", "sentiment")

@@ -59,14 +59,17 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and cut its lineage, for iterative jobs.
 
-    Uses ``checkpoint()`` into the session's shared checkpoint folder.  If the
-    session names none, the frame is cached instead: results stay correct
-    (lost partitions are recomputed from lineage) but the plan keeps growing.
+    Uses ``checkpoint()`` into the session's shared checkpoint folder, which must be set.
     """
-    if checkpoint_dir(df.sparkSession):
-        if not df.sparkSession.sparkContext.getCheckpointDir():
-            df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df.sparkSession))
-        return df.checkpoint(eager=True)
-    out = df.cache()
-    out.count()
-    return out
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        raise RuntimeError(f"set {CHECKPOINT_CONF} (a folder every executor can reach) to run this job")
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any store that Spark reads; other errors are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)

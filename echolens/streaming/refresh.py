@@ -28,6 +28,7 @@ from echolens.operators.influence import (
 from echolens.operators.typed import TYPED_COLUMNS, typed_retweets
 from echolens.operators.profiles import read_current_version
 from echolens.streaming.windows import read_landing_stream
+from echolens.session import path_exists
 
 DEFAULT_EVERY = "15 minutes"
 
@@ -38,10 +39,7 @@ def write_typed_table(typed: DataFrame, root: str, mode: str = "append") -> None
 
 
 def read_typed_table(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root).select(*TYPED_COLUMNS)
-    except Exception:
-        return None
+    return spark.read.parquet(root).select(*TYPED_COLUMNS) if path_exists(spark, root) else None
 
 
 def append_new_typed(batch: DataFrame, root: str) -> None:

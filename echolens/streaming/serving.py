@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from echolens.operators.landing import serving_rows, valid_status
 from echolens.schemas import LANDED_TABLE_SCHEMA, SERVING_COLUMNS
@@ -72,11 +71,8 @@ def refresh_batch(batch: DataFrame, table: str) -> None:
     """Insert the batch's first copies whose status ids the table lacks."""
     spark = batch.sparkSession
     fresh = first_copies(batch)
-    try:
-        known = spark.read.table(table).select("status_id").distinct()
-        fresh = fresh.join(known, "status_id", "left_anti")
-    except AnalysisException:
-        pass
+    if spark.catalog.tableExists(table):
+        fresh = fresh.join(spark.read.table(table).select("status_id"), "status_id", "left_anti")
     append_serving(fresh, table)
 
 

@@ -44,6 +44,8 @@ def _typed_ok(obj, types) -> bool:
         elif t == "bool":
             if not isinstance(v, bool):
                 return False
+        elif not isinstance(v, str):
+            return False
     return True
 
 
@@ -179,3 +181,51 @@ def test_language_mix_by_day(spark):
         want[key] = (n + 1, k + int(rt))
     got = {(r.day, r.lang): (r.messages, r.retweets) for r in language_mix(t.feed_messages).collect()}
     assert got == want
+
+
+# An invented retweet that the ingest accepts.
+MESSAGE = {
+    "created_at": "Sun Nov 01 00:00:20 +0000 2026", "id": 1, "lang": "en", "text": "RT", "user": {"id": 9},
+    "retweeted_status": {"id": 2, "created_at": "Sat Oct 31 00:00:20 +0000 2026", "text": "new camera here", "retweet_count": 1, "favorite_count": 2, "retweeted": False, "favorited": False,
+                         "user": {"id": 3, "name": "Ann", "screen_name": "ann", "location": None, "profile_image_url": "http://p.example/1", "followers_count": 1, "friends_count": 1,
+                                  "favourites_count": 1, "listed_count": 1, "statuses_count": 1}}}
+
+
+def _changed(path, value):
+    message = json.loads(json.dumps(MESSAGE))
+    at = message
+    for key in path[:-1]:
+        at = at[key]
+    at[path[-1]] = value
+    return json.dumps(message)
+
+
+def _feed(spark, values):
+    import datetime as dt
+
+    return spark.createDataFrame([(i, dt.datetime(2026, 11, 1), v) for i, v in enumerate(values)], "arrival_id long, received_at timestamp, value string")
+
+
+def test_incomplete_and_wrongly_typed_messages_are_malformed(spark):
+    from echolens.operators.feed import language_mix, reject_summary
+
+    good = json.dumps(MESSAGE)
+    trailing = [good + " xyz", good + "}", good + " " + good, good + "," + good, good + "] x"]
+    typed = [_changed(("created_at",), 5), _changed(("retweeted_status", "text"), 5), _changed(("retweeted_status", "user", "name"), 7), _changed(("retweeted_status", "user", "location"), {"city": "x"})]
+    feed = _feed(spark, [good, good + " \n", "[" + good + "]", "5", "", *trailing, *typed])
+    campaigns = spark.createDataFrame([(i, f"word{i}", [f"word{i}"]) for i in range(1500)] + [(1500, "camera", ["camera"])], "campaign_id long, topic string, terms array<string>")
+    lexicon = spark.createDataFrame([("new", 500)], "word string, milli int")
+    landed, rejects = ingest(feed, campaigns, lexicon)
+    assert sorted((r.arrival_id, r.searched_names, r.sentiment) for r in landed.collect()) == [(0, "camera", 1), (1, "camera", 1)]
+    assert {(r.arrival_id, r.reject_reason) for r in rejects.collect()} == {(i, "malformed_json") for i in range(2, 5 + len(trailing) + len(typed))}
+    assert {r.outcome: r.messages for r in reject_summary(feed, campaigns).collect()} == {"landed": 2, "malformed_json": 3 + len(trailing) + len(typed)}
+    assert {r.lang: r.messages for r in language_mix(feed).collect()} == {"en": 2 + len(typed), "<malformed>": 3 + len(trailing)}
+
+
+def test_deeply_nested_keys_are_counted(spark):
+    from echolens.operators.feed import schema_drift
+
+    value = "1"
+    for _ in range(70):
+        value = '{"a":' + value + "}"
+    assert schema_drift(_feed(spark, [value])).count() == 70

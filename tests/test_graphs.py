@@ -1,5 +1,6 @@
 """PageRank and connected groups against plain-Python computations."""
 
+import pytest
 import numpy as np
 
 from echolens.operators.network import connected_components, pagerank, retweet_communities, retweet_edges, weighted_retweet_graph
@@ -63,3 +64,11 @@ def test_components_on_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 200)], "src long, dst long")
     got = connected_components(chain).collect()
     assert len(got) == 200 and {r.component for r in got} == {1}
+
+
+def test_unfinished_ranks_are_an_error(spark):
+    from echolens.operators.network import pagerank
+
+    graph = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 2.0), (1, 3, 1.0)], "src long, dst long, w double")
+    with pytest.raises(RuntimeError, match="still change"):
+        pagerank(graph, max_rounds=2)

@@ -1,5 +1,6 @@
 """Incremental forms of the author dimension and the profile history."""
 
+import pytest
 import datetime as dt
 import os
 
@@ -46,3 +47,17 @@ def test_history_merge_equals_full_history(spark):
     full = profile_history(profile_states(profiles, typed.where(F.col("retweeted_at").isNotNull())))
     assert _rows(merged) == _rows(full)
     assert merged.where("is_current").groupBy("author_id").count().where("count > 1").count() == 0
+
+
+def test_damaged_tables_stop_the_job(spark, scratch_dir):
+    import os
+
+    from echolens.operators.profiles import read_current_version
+    from echolens.streaming.refresh import read_typed_table
+
+    assert read_current_version(spark, scratch_dir + "/none") is None and read_typed_table(spark, scratch_dir + "/none") is None
+    with open(os.path.join(scratch_dir, "part-0.parquet"), "w") as f:
+        f.write("not a Parquet file")  # deliberately damaged for the test
+    for read in (read_current_version, read_typed_table):
+        with pytest.raises(Exception, match="(?i)parquet|schema|footer"):
+            read(spark, scratch_dir)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from echolens.functions.sentiment import lexicon_map_literal, polarity_columns, score_distinct_texts, with_scoring_tokens
+from echolens.functions.sentiment import score_texts
 from echolens.functions.text import clean_text, hashtags, strip_non_ascii, term_runs, trend_words
 
 CLEAN_CASES = [
@@ -59,16 +59,12 @@ def test_hashtags_terms_and_words(spark):
     assert "and" not in row.w and "x" not in row.w and "photo" in row.w
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_sentiment_cases(spark, inline):
+@pytest.mark.parametrize("more_words", [0, 25_000])
+def test_sentiment_cases(spark, more_words):
     texts = spark.createDataFrame([(t,) for t, _, _ in SENTIMENT_CASES] + [(None,)], "text string")
-    lexicon = spark.createDataFrame(TEST_LEXICON, "word string, milli int")
-    if inline:
-        cols = polarity_columns("toks", lexicon_map_literal(TEST_LEXICON), "text")
-        rows = with_scoring_tokens(texts, "text", "toks").select(
-            "text", cols["polarity"].alias("polarity"), cols["label"].alias("label")).collect()
-    else:
-        rows = score_distinct_texts(texts, "text", lexicon).collect()
+    lexicon = spark.createDataFrame(TEST_LEXICON, "word string, milli int").union(
+        spark.range(more_words).selectExpr("concat('unseen', id)", "500"))
+    rows = score_texts(texts, "text", lexicon).collect()
     got = {r.text: (r.polarity, r.label) for r in rows}
     for text, polarity, label in SENTIMENT_CASES:
         assert got[text][0] == pytest.approx(polarity), text
