@@ -1,18 +1,18 @@
 """Approximate reports with bounded memory per group.
 
-* distinct retweeters: HyperLogLog++ (``approx_count_distinct``);
+* distinct retweeters: HyperLogLog sketches, exact for small groups;
 * follower quantiles: Spark's quantile sketch (``percentile_approx``);
 * trending hashtags: Misra-Gries heavy-hitter summaries.  Each partition
-  keeps at most ``capacity`` counters per topic, summaries are merged by
-  adding counters and cutting back to ``capacity`` (subtracting the
-  ``capacity + 1``-th largest), so every estimate undercounts by at most
-  ``rows / (capacity + 1)`` and memory never depends on the number of tags.
+  keeps at most ``capacity`` counters per topic, and summaries are merged by adding
+  counters.  A partition undercounts by at most its rows / ``(capacity + 1)``,
+  so every estimate undercounts by at most the topic's rows / ``(capacity + 1)``,
+  and memory never depends on the number of tags.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolens.functions.parsing import utc_day
@@ -21,13 +21,14 @@ from echolens.operators.ranking import top_k
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 HEAVY_HITTER_CAPACITY = 500
+SKETCH_SIZE = 14  # two to this power registers: a standard error below 1%
 
 
-def approx_distinct_retweeters(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_retweeters(typed: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     rows = typed.where(F.col("retweeter_id").isNotNull())
     return rows.groupBy("topic", "author_id", utc_day("retweeted_at").alias("day")).agg(
         F.count("*").alias("retweets"),
-        F.approx_count_distinct("retweeter_id", rsd).cast("double").alias("retweeters_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("retweeter_id", sketch_size)).cast("double").alias("retweeters_estimate"),
     )
 
 
@@ -70,17 +71,8 @@ def heavy_hitter_hashtags(typed: DataFrame, k: int = 20, capacity: int = HEAVY_H
     """Top ``k`` hashtags per topic from mergeable Misra-Gries summaries."""
     tags = typed.select("topic", F.explode(hashtags("text")).alias("hashtag"))
     local = tags.mapInPandas(_summaries(capacity), "topic string, hashtag string, counter long")
-    merged = local.groupBy("topic", "hashtag").agg(F.sum("counter").alias("counter"))
-    # cut each topic's merged summary back to `capacity` counters
-    by_size = Window.partitionBy("topic").orderBy(F.col("counter").desc())
-    ranked = merged.withColumn("_pos", F.row_number().over(by_size))
-    cut = ranked.where(F.col("_pos") == capacity + 1).select("topic", F.col("counter").alias("_cut"))
-    trimmed = (
-        ranked.join(cut, "topic", "left")
-        .withColumn("estimate", F.col("counter") - F.coalesce(F.col("_cut"), F.lit(0)))
-        .where(F.col("estimate") > 0)
-    )
+    merged = local.groupBy("topic", "hashtag").agg(F.sum("counter").alias("estimate"))
     order = [F.col("estimate").desc(), F.col("hashtag").asc()]
-    return top_k(trimmed, ["topic"], order, k, salt_cols=["hashtag"]).select(
+    return top_k(merged, ["topic"], order, k, salt_cols=["hashtag"]).select(
         "topic", "hashtag", F.col("estimate").cast("bigint").alias("retweets_estimate")
     )

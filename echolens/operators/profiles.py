@@ -76,20 +76,24 @@ def read_current_version(spark: SparkSession, root: str) -> DataFrame | None:
     return df.where(F.col("version") == top).drop("version")
 
 
+def write_next_version(table: DataFrame, root: str) -> DataFrame:
+    """Store ``table`` as the newest version under ``root``; returns it as stored."""
+    spark, version = table.sparkSession, 0
+    if path_exists(spark, root):
+        version = spark.read.parquet(root).agg(F.max("version")).collect()[0][0] + 1
+    table.withColumn("version", F.lit(version)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("version").parquet(root)
+    return read_current_version(spark, root)
+
+
 def merge_author_dimension(spark: SparkSession, root: str, typed: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Merge newest snapshots into the dimension stored at ``root``; returns the new version."""
     current = read_current_version(spark, root)
     base = current if current is not None else initial
     if base is None:
         raise ValueError("no stored author dimension and no initial one given")
-    version = 0
-    if current is not None:
-        version = spark.read.parquet(root).agg(F.max("version")).collect()[0][0] + 1
-    merged = author_profile_upsert(base, typed)
-    merged.withColumn("version", F.lit(version)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("version").parquet(root)
-    return read_current_version(spark, root)
+    return write_next_version(author_profile_upsert(base, typed), root)
 
 
 def profile_states(profiles: DataFrame, typed: DataFrame) -> DataFrame:
@@ -156,15 +160,20 @@ def merge_profile_history(history: DataFrame, new_states: DataFrame) -> DataFram
     start) or extends it when the first new state equals it.  Closed rows
     and authors without new states are kept unchanged.
     """
-    touched = new_states.select("author_id").distinct()
-    current = history.where(F.col("is_current")).join(touched, "author_id", "left_semi")
-    kept = history.join(current.select("author_id", "valid_from"), ["author_id", "valid_from"], "left_anti").select(
-        *history.columns
-    )
+    touched = new_states.select("author_id", F.lit(True).alias("_touched")).distinct()
+    marked = history.join(touched, "author_id", "left")
+    reopened = F.col("is_current") & F.col("_touched").isNotNull()
+    current, kept = marked.where(reopened), marked.where(~reopened).select(*history.columns)
     seed = current.select("author_id", *STATE, F.col("valid_from").alias("at"), F.lit(None).cast("bigint").alias("seq"))
     fresh = profile_history(seed.unionByName(new_states.select(*seed.columns)))
     return kept.unionByName(fresh).select(*history.columns)
 
 
+def merge_history_table(spark: SparkSession, root: str, new_states: DataFrame) -> DataFrame:
+    """Merge newer states into the history stored at ``root``, if there is one; returns the new version."""
+    history = read_current_version(spark, root)
+    return write_next_version(profile_history(new_states) if history is None else merge_profile_history(history, new_states), root)
+
+
 def author_profile_history(profiles: DataFrame, typed: DataFrame) -> DataFrame:
     return profile_history(profile_states(profiles, typed))

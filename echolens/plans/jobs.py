@@ -19,7 +19,9 @@ from echolens.operators import landing as landing_ops
 from echolens.operators import learning as learning_ops
 from echolens.operators import texts as text_ops
 from echolens.operators import typed as typed_ops
+from echolens.session import shared_scratch
 from echolens.sources.tables import Tables
+from echolens.streaming.refresh import read_typed_table, write_typed_table
 
 TOP_K = 10
 
@@ -31,8 +33,10 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ base tables
 
 def typed_retweets(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, deduplicated retweets: the base table of the analytics."""
-    return _typed(spark, root)
+    """Store the typed, deduplicated retweets by topic and date, and read them back."""
+    path = shared_scratch(spark, "typed-retweets")
+    write_typed_table(_typed(spark, root), path)
+    return read_typed_table(spark, path)
 
 
 def latest_post_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -388,13 +392,17 @@ def approx_trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- authors
 
 def author_profile_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The author dimension after merging the newest landed snapshots."""
-    return profile_ops.author_profile_upsert(Tables(spark, root).author_profiles, _typed(spark, root))
+    """Store the author dimension, merge the newest landed snapshots into it, and read it back."""
+    path = shared_scratch(spark, "author-profiles")
+    profile_ops.write_next_version(Tables(spark, root).author_profiles, path)
+    return profile_ops.merge_author_dimension(spark, path, _typed(spark, root))
 
 
 def author_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    """Validity intervals of every author's profile states."""
-    return profile_ops.author_profile_history(Tables(spark, root).author_profiles, _typed(spark, root))
+    """Store the history of the author profiles, merge the landed states into it, and read it back."""
+    path, profiles, typed = shared_scratch(spark, "author-history"), Tables(spark, root).author_profiles, _typed(spark, root)
+    profile_ops.merge_history_table(spark, path, profile_ops.profile_states(profiles, typed.limit(0)))
+    return profile_ops.merge_history_table(spark, path, profile_ops.profile_states(profiles.limit(0), typed))
 
 
 def daily_influencer_ranks(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ the package on one machine; on a cluster, pass your own session.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,11 @@ def build_session(master: str = "local[*]", app_name: str = "echolens", shuffle_
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, or None if it names none."""
+    """The shared checkpoint folder the session names.
+
+    A session on one machine that names none gets a temporary folder there;
+    on a cluster, where executors could not share it, the answer is None.
+    """
     try:
         d = spark.sparkContext.getCheckpointDir()
     except Exception:
@@ -43,6 +48,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     conf = spark.conf.get(CHECKPOINT_CONF, None)
+    master = spark.sparkContext.master
+    if not conf and (master == "local" or master.startswith("local[")):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="echolens-checkpoints-"))
+        conf = spark.sparkContext.getCheckpointDir()
     return conf or None
 
 

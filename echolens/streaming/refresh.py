@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType
 
 from echolens.functions.parsing import utc_day
 from echolens.operators.influence import (
@@ -39,7 +40,12 @@ def write_typed_table(typed: DataFrame, root: str, mode: str = "append") -> None
 
 
 def read_typed_table(spark: SparkSession, root: str) -> DataFrame | None:
-    return spark.read.parquet(root).select(*TYPED_COLUMNS) if path_exists(spark, root) else None
+    """The stored typed table, or None if there is none; topics stay text even if they look like numbers."""
+    if not path_exists(spark, root):
+        return None
+    found = spark.read.parquet(root).schema
+    found["topic"].dataType = StringType()
+    return spark.read.schema(found).parquet(root).select(*TYPED_COLUMNS)
 
 
 def append_new_typed(batch: DataFrame, root: str) -> None:

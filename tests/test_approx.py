@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from echolens.operators import approx, topics
@@ -11,8 +12,9 @@ from echolens.plans import jobs
 from conftest import data_dir
 
 
-def test_distinct_retweeters_within_five_percent(spark):
-    typed = jobs.typed_retweets(spark, data_dir("sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_retweeters_within_five_percent(spark, scale):
+    typed = jobs.typed_retweets(spark, data_dir(scale))
     est = approx.approx_distinct_retweeters(typed)
     from echolens.functions.parsing import utc_day
     exact = typed.where(F.col("retweeter_id").isNotNull()).groupBy("topic", "author_id", utc_day("retweeted_at").alias("day")).agg(

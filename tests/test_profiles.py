@@ -61,3 +61,11 @@ def test_damaged_tables_stop_the_job(spark, scratch_dir):
     for read in (read_current_version, read_typed_table):
         with pytest.raises(Exception, match="(?i)parquet|schema|footer"):
             read(spark, scratch_dir)
+
+
+def test_history_merge_keeps_one_row_for_a_state_without_a_time(spark):
+    states = "author_id long, screen_name string, name string, location string, at timestamp, seq long"
+    stored = profile_history(spark.createDataFrame([(1, "a", "A", None, None, None)], states))
+    later = spark.createDataFrame([(1, "a", "A", "here", CUT, 5)], states)
+    rows = merge_profile_history(stored, later).orderBy("is_current").collect()
+    assert [(r.location, r.valid_from is None, r.is_current) for r in rows] == [(None, True, False), ("here", False, True)]
