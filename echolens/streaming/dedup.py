@@ -10,17 +10,15 @@ expires through an event-time timeout once the watermark on ``received_at``
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-WINDOW = dt.timedelta(hours=24)
+WINDOW_MS = 24 * 3600 * 1000
 OUTPUT_SCHEMA = "arrival_id long, received_at timestamp, value string"
-STATE_SCHEMA = "last_emitted timestamp"
+STATE_SCHEMA = "last_emitted_micros long"
 
 
 def _first_copies(key, frames, state):
@@ -30,12 +28,12 @@ def _first_copies(key, frames, state):
     rows = pd.concat(list(frames)).sort_values("arrival_id")
     last = state.get[0] if state.exists else None
     keep = []
-    for arrival_id, received_at, value in rows[["arrival_id", "received_at", "value"]].itertuples(index=False):
-        if last is None or received_at - last > WINDOW:
+    for arrival_id, received_at, value, micros in rows[["arrival_id", "received_at", "value", "_micros"]].itertuples(index=False):
+        if last is None or micros - last > WINDOW_MS * 1000:
             keep.append((arrival_id, received_at, value))
-            last = received_at
+            last = int(micros)
     state.update((last,))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + int(WINDOW.total_seconds() * 1000))
+    state.setTimeoutTimestamp(last // 1000 + WINDOW_MS)
     if keep:
         yield pd.DataFrame(keep, columns=["arrival_id", "received_at", "value"])
 
@@ -45,6 +43,8 @@ def dedup_feed(feed_stream: DataFrame) -> DataFrame:
     return (
         feed_stream.withWatermark("received_at", "24 hours")
         .withColumn("_identity", F.sha2(F.col("value"), 256))
+        # pandas gets local times; the distance of two copies is measured on absolute ones.
+        .withColumn("_micros", F.unix_micros("received_at"))
         .groupBy("_identity")
         .applyInPandasWithState(_first_copies, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
