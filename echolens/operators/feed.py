@@ -149,7 +149,11 @@ def ingest(feed: DataFrame, campaigns: DataFrame, lexicon: DataFrame, with_retwe
     ``arrival_id``, ``received_at`` and optionally ``retweeter_id``),
     ``rejects`` has ``arrival_id, reject_reason, value``.
     """
-    c = classify(parse_messages(feed))
+    return split_classified(classify(parse_messages(feed)), campaigns, lexicon, with_retweeter)
+
+
+def split_classified(c: DataFrame, campaigns: DataFrame, lexicon: DataFrame, with_retweeter: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``ingest`` for messages that are parsed and classified already."""
     rejects = c.where(F.col("reject_reason").isNotNull()).select("arrival_id", "reject_reason", "value")
     accepted = c.where(F.col("reject_reason").isNull() & F.col("is_english"))
     tagged = tag_campaigns(flatten(accepted, with_retweeter), campaigns)

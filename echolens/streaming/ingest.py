@@ -1,10 +1,11 @@
 """Restartable feed ingest: raw messages in, landing files and rejects out.
 
 Each micro-batch is turned into landing records and rejects by the same
-batch transform (``echolens.operators.feed.ingest``).  Both outputs are
-written under a ``batch=<id>`` partition with dynamic partition overwrite,
-so a batch replayed after a failure rewrites exactly its own files: the
-stream neither loses nor repeats a message across stops and restarts.
+batch rules as ``echolens.operators.feed.ingest``, parsed once for both
+outputs.  These are written under a ``batch=<id>`` partition with dynamic
+partition overwrite, so a batch replayed after a failure rewrites exactly its
+own files: the stream neither loses nor repeats a message across stops and
+restarts.
 A fixed processing-time trigger flushes landed output on a schedule.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echolens.operators.feed import ingest
+from echolens.operators.feed import classify, parse_messages, split_classified
 from echolens.sources.landing import write_landing
 
 DEFAULT_FLUSH = "300 seconds"
@@ -23,14 +24,18 @@ DEFAULT_FLUSH = "300 seconds"
 def ingest_batch(batch: DataFrame, batch_id: int, campaigns: DataFrame, lexicon: DataFrame,
                  landing_root: str, rejects_root: str, with_retweeter: bool = True) -> None:
     """Land one batch of feed messages and quarantine its rejects, idempotently."""
-    landed, rejects = ingest(batch, campaigns, lexicon, with_retweeter=with_retweeter)
-    landed = landed.withColumn("batch", F.lit(batch_id))
-    write_landing(landed.drop("received_at"), landing_root, extra_partitions=("batch",), mode="overwrite")
-    (
-        rejects.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch").parquet(rejects_root)
-    )
+    classified = classify(parse_messages(batch)).persist()
+    try:
+        landed, rejects = split_classified(classified, campaigns, lexicon, with_retweeter)
+        landed = landed.withColumn("batch", F.lit(batch_id))
+        write_landing(landed.drop("received_at"), landing_root, extra_partitions=("batch",), mode="overwrite")
+        (
+            rejects.withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch").parquet(rejects_root)
+        )
+    finally:
+        classified.unpersist()
 
 
 def run_feed_ingest(feed_stream: DataFrame, campaigns: DataFrame, lexicon: DataFrame, landing_root: str,
