@@ -25,10 +25,12 @@ from echolens.llm.labelled_pages import labelled_pages
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
 # Elements whose content is never shown as running text.
-UNREAD = frozenset("script style noscript template iframe object svg math canvas audio video head title textarea select option button label datalist".split())
+UNREAD = frozenset("script style noscript template iframe object svg annotation annotation-xml mphantom canvas audio video head title textarea select option button label datalist".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
+HEAD_PARTS = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
+INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img
+math semantics annotation annotation-xml mphantom mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded menclose msub msup msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mtd""".split())
 # An opening tag ends these open elements of its own kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
@@ -59,6 +61,8 @@ def parse(html: str) -> Page:
     at = block = hidden = links = 0
 
     def add(text: str) -> None:
+        if stack[-1][0] == "head" and text.strip():
+            leave(len(stack) - 1)
         if text and not hidden:
             element = stack[-1][1]
             page.texts.append((element, block, unescape(text)))
@@ -86,6 +90,8 @@ def parse(html: str) -> Page:
                     leave(i)
                     break
             continue
+        if stack[-1][0] == "head" and tag not in HEAD_PARTS:  # the head's end tag may be left out
+            leave(len(stack) - 1)
         if tag in VOID:
             if tag in ("br", "hr"):
                 add(" ")

@@ -69,3 +69,11 @@ def test_neighbours_against_brute_force(spark):
         hits += len({r.vec_id for r in got} & set(best))
     assert hits / 300 >= 0.9 and [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0][:2] == [5, 7]
     assert nearest.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_text_after_an_open_head_and_formulas_are_read():
+    shown = lambda html: "".join(text for _, _, text in main_text.parse(html).texts)
+    assert shown("<html><head><meta charset=utf-8><title>T</title><p>Article") == "Article"
+    assert shown("<head><title>T</title>Article<style>p {}</style>") == "Article"
+    page = main_text.parse("<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math> holds</p>")
+    assert "".join(text for _, _, text in page.texts) == "If x=2 holds" and len({block for _, block, _ in page.texts}) == 1
