@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolens.llm import encoding, host_rules, importance, language, main_text, near_duplicates, nearest, packing, secret_scan, web_archive
+from echolens.llm import bit_plane_clusters, encoding, fill_in_middle, host_rules, importance, language, main_text, near_duplicates, nearest, packing, secret_scan, web_archive
 from echolens.session import shared_scratch
 from echolens.sources.tables import read_table
 
@@ -83,3 +83,14 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds credentials, and how many candidates were looked at."""
     found = secret_scan.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "scan.candidates", "scan.secrets", F.sha2("scan.masked", 256).alias("masked_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their middle moved to the end; digests of the new texts and of those restored from them."""
+    pieces = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return fill_in_middle.text_digests(pieces)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids of every embedding."""
+    return bit_plane_clusters.cluster(read_table(spark, tables_dir, "embeddings"))
