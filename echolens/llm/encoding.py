@@ -34,7 +34,7 @@ BREAKS = " \n\t"
 BREAK = re.compile(f"[{BREAKS}]")
 MEMO_WORDS = 250_000
 SLICE_BYTES = 6_000_000
-WORDS_A_CALL = 256
+WORDS_A_CALL, CALLS_AT_ONCE = 256, 48
 
 
 class TextEncoder:
@@ -61,11 +61,13 @@ class TextEncoder:
         """Ids of words without white space in a row, and how many each word has; many words share one call."""
         groups = [words[i: i + WORDS_A_CALL] for i in range(0, len(words), WORDS_A_CALL)]
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for group, e in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
-            begins = np.cumsum([0, *(len(w) + 1 for w in group)])
-            at = np.fromiter((a for a, _ in e.offsets), np.int64, len(e.ids))
-            ids.append(np.array(e.ids, np.uint32))
-            counts.append(np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(group)))
+        for i in range(0, len(groups), CALLS_AT_ONCE):  # a call's results take a hundred times the room of its words
+            some = groups[i: i + CALLS_AT_ONCE]
+            for group, e in zip(some, self.tokenizer.encode_batch([" ".join(g) for g in some], add_special_tokens=False), strict=True):
+                begins = np.cumsum([0, *(len(w) + 1 for w in group)])
+                at = np.fromiter((a for a, _ in e.offsets), np.int64, len(e.ids))
+                ids.append(np.array(e.ids, np.uint32))
+                counts.append(np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(group)))
         return np.concatenate(ids), np.concatenate(counts)
 
     def _word_ids(self, words: list[str], often: np.ndarray) -> pa.ListArray:
@@ -223,6 +225,13 @@ class TextEncoder:
         return b"".join(out)
 
 
+def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All batches; behind each one, Arrow gives back the memory that it would keep for as long as the worker lives."""
+    for b in batches:
+        yield b
+        pa.default_memory_pool().release_unused()
+
+
 def by_bytes(texts: pa.Array) -> Iterator[pa.Array]:
     """The array in slices of bounded size; one text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
@@ -277,7 +286,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", piece
     with_ids = StructType([kept, StructField("token_ids", BinaryType())])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in tidied(batches):
             yield pa.RecordBatch.from_arrays([b.column(0), text_encoder(tokenizer_path).encode(b.column(1))], names=with_ids.names)
 
     short = rows.where(~long).mapInArrow(whole, with_ids)
@@ -289,7 +298,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", piece
         ("key", StringType), ("number", LongType), ("head", StringType), ("ids", BinaryType), ("tail", StringType), ("starts", BinaryType), ("ends", BinaryType)))])
 
     def cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in tidied(batches):
             for i in range(len(b)):
                 pieces = text_pieces(b.column(2)[i].as_py(), piece_chars)
                 n = len(pieces)
@@ -297,7 +306,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", piece
                 yield pa.RecordBatch.from_arrays([first, pa.array([b.column(1)[i].as_py()] * n), pa.array(range(n), pa.int64()), pa.array(pieces)], names=["others", "key", "number", "piece"])
 
     def encoding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in tidied(batches):
             for at in range(0, len(b), 200):
                 part = b.slice(at, 200)
                 found = text_encoder(tokenizer_path).encode_pieces(part.column(3).to_pylist())
@@ -321,7 +330,7 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str, ids: str = "token_ids"
     where = encoded.columns.index(ids)
 
     def decoding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in tidied(batches):
             for at in range(0, len(b), 1000):
                 part = b.slice(at, 1000)
                 yield pa.RecordBatch.from_arrays([*part.columns, text_encoder(tokenizer_path).decode(part.column(where))], names=out.names)

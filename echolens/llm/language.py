@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from echolens.llm.encoding import by_bytes, tidied
+
 UNKNOWN = "und"
 HIDDEN = 12
 WINDOW = 128
@@ -182,17 +184,18 @@ def name_languages(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*sent.value.languages, UNKNOWN], object)
-        for b in batches:
-            for at in range(0, len(b), 1000):
-                part = b.slice(at, 1000)
-                texts = pc.fill_null(part.column(1), "")
+        for b in tidied(batches):
+            at = 0
+            for texts in by_bytes(pc.fill_null(b.column(0).field(where), "")):
                 known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
                 p = document_probabilities(sent.value, texts.cast(pa.binary()).to_pylist())
                 best = np.where(known, p.argmax(1), len(names) - 1)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names[best], pa.string()), pa.array(np.where(known, p.max(1), 0.0).clip(0, 1))], names=out.names)
+                row = b.column(0).slice(at, len(texts))
+                at += len(texts)
+                yield pa.RecordBatch.from_arrays([row, pa.array(names[best], pa.string()), pa.array(np.where(known, p.max(1), 0.0).clip(0, 1))], names=out.names)
 
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    return docs.select(whole.alias("row"), F.col(text).alias("text")).mapInArrow(each, out)
+    where = docs.columns.index(text)
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).mapInArrow(each, out)
 
 
 def learned_languages(docs: DataFrame, labelled: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
