@@ -46,12 +46,13 @@ def whole_object(value: Column) -> Column:
 
     The parser stops at the end of the first value, so the text is parsed as
     the first of two array elements: whatever follows the object then breaks
-    the array or takes the place of the second element.
+    the array, takes the place of the second element or adds a third one.
     """
     both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
     alone = F.try_variant_get(both, F.lit("$[1]"), "string") == F.lit("end")
+    no_more = F.try_variant_get(both, F.lit("$[2]"), "variant").isNull()
     first = F.try_variant_get(both, F.lit("$[0]"), "variant")
-    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+    return F.when(alone & no_more & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def _wrong_text(v: Column) -> Column:
@@ -84,8 +85,11 @@ def _present(path: str) -> Column:
     return F.try_variant_get(F.col("v"), F.lit(f"$.{path}"), "variant").isNotNull()
 
 
-def classify(parsed: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` (null when not rejected) and ``is_english``."""
+def classify(parsed: DataFrame, keep_unicode: bool = False) -> DataFrame:
+    """Add ``reject_reason`` (null when not rejected) and ``is_english``.
+
+    With ``keep_unicode``, authors' names and locations may hold any characters.
+    """
     rt = F.col("m.retweeted_status")
     english = F.coalesce(F.col("m.lang") == F.lit("en"), F.lit(False))
     # a null leaf whose key is present is allowed, except the post text
@@ -100,7 +104,7 @@ def classify(parsed: DataFrame) -> DataFrame:
         .when(~english, F.lit(None))
         .when(rt.isNull(), F.lit(NOT_RETWEET))
         .when(missing, F.lit(MISSING_FIELD))
-        .when(non_ascii, F.lit(NON_ASCII_PROFILE))
+        .when(F.lit(False) if keep_unicode else non_ascii, F.lit(NON_ASCII_PROFILE))
     )
     return parsed.withColumn("reject_reason", reason).withColumn("is_english", english & ~F.col("malformed"))
 
@@ -125,7 +129,7 @@ def flatten(accepted: DataFrame, with_retweeter: bool = False) -> DataFrame:
             cols.append(_text(c).alias(name))
     extra = []
     if with_retweeter:
-        extra.append(_text(decimal_long(F.get_json_object(F.col("m.user"), "$.id"))).alias("retweeter_id"))
+        extra.append(decimal_long(F.get_json_object(F.col("m.user"), "$.id")).cast("string").alias("retweeter_id"))
     keep = [c for c in ("arrival_id", "received_at") if c in accepted.columns]
     return accepted.select(*keep, *cols, *extra, F.col("m.retweeted_status.text").alias("rt_text"))
 
@@ -147,14 +151,15 @@ def ingest(feed: DataFrame, campaigns: DataFrame, lexicon: DataFrame, with_retwe
 
     Returns ``(landed, rejects)``; ``landed`` has the landing columns (plus
     ``arrival_id``, ``received_at`` and optionally ``retweeter_id``),
-    ``rejects`` has ``arrival_id, reject_reason, value``.
+    ``rejects`` has ``arrival_id, reject_reason, value``.  Messages without an
+    ``arrival_id`` column, such as text lines, give rows without one.
     """
     return split_classified(classify(parse_messages(feed)), campaigns, lexicon, with_retweeter)
 
 
 def split_classified(c: DataFrame, campaigns: DataFrame, lexicon: DataFrame, with_retweeter: bool = False) -> tuple[DataFrame, DataFrame]:
     """``ingest`` for messages that are parsed and classified already."""
-    rejects = c.where(F.col("reject_reason").isNotNull()).select("arrival_id", "reject_reason", "value")
+    rejects = c.where(F.col("reject_reason").isNotNull()).select(*[k for k in ("arrival_id",) if k in c.columns], "reject_reason", "value")
     accepted = c.where(F.col("reject_reason").isNull() & F.col("is_english"))
     tagged = tag_campaigns(flatten(accepted, with_retweeter), campaigns)
     scored = score_texts(tagged, "rt_status_text", lexicon, keep=("label",)).withColumnRenamed("label", "sentiment")

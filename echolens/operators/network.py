@@ -160,32 +160,6 @@ def post_spreaders(typed: DataFrame) -> DataFrame:
     return by_author.unionByName(by_retweeter).distinct()
 
 
-def cascade_reach(typed: DataFrame, follows: DataFrame) -> DataFrame:
-    """Distinct followers of a post's author and of everyone who retweeted it."""
-    pairs = clean_follows(follows).select("follower_id", "followee_id")
-    spreaders = post_spreaders(typed)
-    posts = typed.groupBy("topic", "post_id").agg(F.count("*").alias("_rows"))
-    n_spread = spreaders.groupBy("topic", "post_id").agg(F.count("*").alias("spreaders"))
-    reached = (
-        spreaders.join(pairs, spreaders["spreader"] == pairs["followee_id"])
-        .select("topic", "post_id", "follower_id")
-        .distinct()
-        .groupBy("topic", "post_id")
-        .agg(F.count("*").alias("reach"))
-    )
-    # every row of a post names the same author; the author's audience is per author, then joined
-    post_author = typed.where(F.col("author_id").isNotNull()).groupBy("topic", "post_id").agg(F.max("author_id").alias("_author"))
-    audience = pairs.groupBy(F.col("followee_id").alias("_author")).agg(F.count("*").alias("author_audience"))
-    aud = post_author.join(audience, "_author", "left").select("topic", "post_id", "author_audience")
-    out = posts.join(n_spread, ["topic", "post_id"], "left").join(reached, ["topic", "post_id"], "left").join(aud, ["topic", "post_id"], "left")
-    return out.select(
-        "topic", "post_id",
-        F.coalesce("spreaders", F.lit(0)).alias("spreaders"),
-        F.coalesce("author_audience", F.lit(0)).alias("author_audience"),
-        F.coalesce("reach", F.lit(0)).alias("reach"),
-    )
-
-
 def approx_cascade_reach(typed: DataFrame, follows: DataFrame, lg_k: int = 14) -> DataFrame:
     """Reach estimated by merging one HyperLogLog sketch per spreader.
 
@@ -227,7 +201,9 @@ def cascade_parents(typed: DataFrame, follows: DataFrame) -> DataFrame:
         F.min(F.struct("retweeted_at", "status_id", "author_id")).alias("_k")
     ).select("topic", "post_id", "retweeter_id", F.col("_k.retweeted_at").alias("t"), F.col("_k.status_id").alias("s"),
              F.col("_k.author_id").alias("author_id"))
-    pairs = clean_follows(follows).select("follower_id", "followee_id")
+    # only users who retweeted something can be a parent
+    sharers = kept.select(F.col("retweeter_id").alias("followee_id")).distinct()
+    pairs = clean_follows(follows).join(sharers, "followee_id", "left_semi").select("follower_id", "followee_id")
     # each kept retweet meets the users its retweeter follows ...
     cand = kept.join(pairs, kept["retweeter_id"] == pairs["follower_id"]).select(
         "topic", "post_id", "retweeter_id", "t", "s", F.col("followee_id").alias("_v")
@@ -293,6 +269,35 @@ def cascade_summary(cascades: DataFrame) -> DataFrame:
     )
 
 
+def cascade_branches(parents: DataFrame) -> DataFrame:
+    """``branch`` (retweets below a kept retweet, at any distance) and ``layers`` (how far the farthest is away).
+
+    Each row knows what lies nearer than ``2 ** n`` below it, and its ancestor at
+    that distance.  A round adds what the rows at this distance know, so a chain
+    of ``d`` retweets takes ``log2(d)`` rounds, and no row is paired with all its ancestors.
+    """
+    keys = ["topic", "post_id", "retweeter_id"]
+    state = cut_lineage(parents.select(*keys, F.col("parent").alias("above"), F.lit(1).cast("long").alias("size"), F.lit(0).alias("layers")))
+    distance = 1
+    while not state.where(F.col("above").isNotNull()).isEmpty():
+        below = state.where(F.col("above").isNotNull()).groupBy("topic", "post_id", F.col("above").alias("retweeter_id")).agg(
+            F.sum("size").alias("more"), (F.max("layers") + distance).alias("deeper"))
+        higher = state.select("topic", "post_id", F.col("retweeter_id").alias("above"), F.col("above").alias("next"))
+        moved = state.join(below, keys, "left").join(higher, ["topic", "post_id", "above"], "left")
+        state = cut_lineage(moved.select(*keys, F.col("next").alias("above"), (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"), F.greatest("layers", "deeper").alias("layers")))
+        distance *= 2
+    return state.select(*keys, (F.col("size") - 1).alias("branch"), "layers")
+
+
+def amplifier_impact(typed: DataFrame, follows: DataFrame) -> DataFrame:
+    """Per user and topic: the further retweets that their own retweets set off."""
+    parents = cut_lineage(cascade_parents(typed, follows))
+    direct = parents.where(F.col("parent").isNotNull()).groupBy("topic", "post_id", F.col("parent").alias("retweeter_id")).agg(F.count("*").alias("direct"))
+    each = cascade_branches(parents).join(direct, ["topic", "post_id", "retweeter_id"], "left")
+    return each.groupBy("topic", F.col("retweeter_id").alias("user_id")).agg(
+        F.count("*").alias("retweets"), F.sum(F.coalesce("direct", F.lit(0))).alias("direct"), F.sum("branch").alias("triggered"), F.max("layers").alias("max_layers"))
+
+
 # ------------------------------------------------------- whole-graph jobs
 
 def weighted_retweet_graph(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolens.operators import activity, budget, geo, influence, network, topics
+from echolens.operators import activity, budget, coordination, geo, influence, network, reach, seeding, topics
 from echolens.operators import approx as approx_ops
 from echolens.operators import daily_ranks as daily_ops
 from echolens.operators import feed as feed_ops
@@ -228,7 +228,7 @@ def influencer_network(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_reach(spark: SparkSession, root: str) -> DataFrame:
-    return network.cascade_reach(_typed(spark, root), Tables(spark, root).follows)
+    return reach.cascade_reach(_typed(spark, root), Tables(spark, root).follows)
 
 
 def approx_cascade_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -429,3 +429,26 @@ def viral_post_classifier(spark: SparkSession, root: str) -> DataFrame:
 def author_segments(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments of authors by scaled reach features."""
     return learning_ops.author_segments(influence.scaled_author_features(_metrics(_typed(spark, root))))
+
+
+# ------------------------------------------------------ campaign planning
+
+def campaign_seed_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Ten authors per campaign, within its budget, chosen by the new followers each adds."""
+    t = Tables(spark, root)
+    return seeding.campaign_seed_authors(_typed(spark, root), t.follows, typed_ops.latest_costs(t.author_costs), t.campaigns)
+
+
+def coordinated_retweeters(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of users who keep retweeting the same posts within ten minutes of each other."""
+    return coordination.coordinated_retweeters(_typed(spark, root))
+
+
+def amplifier_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and topic: the further retweets that their own retweets set off."""
+    return network.amplifier_impact(_typed(spark, root), Tables(spark, root).follows)
+
+
+def retweeter_reach_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct followers reached per topic and day by the first retweet of each user."""
+    return reach.retweeter_reach_daily(_typed(spark, root), Tables(spark, root).follows)

@@ -22,9 +22,9 @@ DEFAULT_FLUSH = "300 seconds"
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, campaigns: DataFrame, lexicon: DataFrame,
-                 landing_root: str, rejects_root: str, with_retweeter: bool = True) -> None:
+                 landing_root: str, rejects_root: str, with_retweeter: bool = True, keep_unicode: bool = False) -> None:
     """Land one batch of feed messages and quarantine its rejects, idempotently."""
-    classified = classify(parse_messages(batch)).persist()
+    classified = classify(parse_messages(batch), keep_unicode).persist()
     try:
         landed, rejects = split_classified(classified, campaigns, lexicon, with_retweeter)
         landed = landed.withColumn("batch", F.lit(batch_id))
@@ -40,14 +40,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, campaigns: DataFrame, lexicon:
 
 def run_feed_ingest(feed_stream: DataFrame, campaigns: DataFrame, lexicon: DataFrame, landing_root: str,
                     rejects_root: str, checkpoint: str, available_now: bool = False,
-                    flush_every: str = DEFAULT_FLUSH, with_retweeter: bool = True) -> StreamingQuery:
+                    flush_every: str = DEFAULT_FLUSH, with_retweeter: bool = True, keep_unicode: bool = False) -> StreamingQuery:
     """Start the ingest stream.
 
     ``available_now`` processes everything present and stops (a scheduled
     run); otherwise landed output is flushed every ``flush_every``.
+    ``keep_unicode`` keeps authors whose name or location isn't ASCII.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, campaigns, lexicon, landing_root, rejects_root, with_retweeter)
+        ingest_batch(batch, batch_id, campaigns, lexicon, landing_root, rejects_root, with_retweeter, keep_unicode)
 
     writer = feed_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=flush_every)
@@ -55,5 +56,5 @@ def run_feed_ingest(feed_stream: DataFrame, campaigns: DataFrame, lexicon: DataF
 
 
 def read_rejects(spark: SparkSession, rejects_root: str) -> DataFrame:
-    """The quarantine table: ``arrival_id, reject_reason, value``."""
-    return spark.read.parquet(rejects_root).select("arrival_id", "reject_reason", "value")
+    """The quarantine table: ``arrival_id`` (unless the feed had none), ``reject_reason`` and ``value``."""
+    return spark.read.parquet(rejects_root).drop("batch")

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
 
 from echolens.functions.parsing import utc_day
 from echolens.operators.influence import (
@@ -28,6 +27,7 @@ from echolens.operators.influence import (
 )
 from echolens.operators.typed import TYPED_COLUMNS, typed_retweets
 from echolens.operators.profiles import read_current_version
+from echolens.schemas import LANDED_TABLE_SCHEMA
 from echolens.streaming.windows import read_landing_stream
 from echolens.session import path_exists
 
@@ -40,12 +40,15 @@ def write_typed_table(typed: DataFrame, root: str, mode: str = "append") -> None
 
 
 def read_typed_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored typed table, or None if there is none; topics stay text even if they look like numbers."""
+    """The stored typed table, or None if there is none.
+
+    Its schema is declared: topics stay text even if they look like numbers,
+    and a table without rows can be read too.
+    """
     if not path_exists(spark, root):
         return None
-    found = spark.read.parquet(root).schema
-    found["topic"].dataType = StringType()
-    return spark.read.schema(found).parquet(root).select(*TYPED_COLUMNS)
+    declared = typed_retweets(spark.createDataFrame([], LANDED_TABLE_SCHEMA)).schema
+    return spark.read.schema(declared).parquet(root).select(*TYPED_COLUMNS)
 
 
 def append_new_typed(batch: DataFrame, root: str) -> None:
