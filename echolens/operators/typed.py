@@ -59,33 +59,22 @@ def typed_landing_rows(landed: DataFrame) -> DataFrame:
     ).where(F.col("status_id").isNotNull())
 
 
-def typed_retweets(landed: DataFrame) -> DataFrame:
-    """One typed row per ``(topic, status_id)``.
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``(topic, status_id)`` of typed landing rows.
 
     Among copies the earliest ``landed_at`` wins, then the smallest
     ``landing_file``; remaining columns only break ties between exact copies,
     so the choice is deterministic.  The aggregation combines map-side, and
     its key is the retweet id, so a hot post or author does not skew it.
     """
-    rows = typed_landing_rows(landed)
     rest = [c for c in TYPED_COLUMNS if c not in ("topic", "status_id", "landed_at")]
     winner = F.min(F.struct("landed_at", "landing_file", *rest)).alias("w")
-    return (
-        rows.groupBy("topic", "status_id")
-        .agg(winner)
-        .select("topic", "status_id", *[F.col(f"w.{c}").alias(c) for c in TYPED_COLUMNS if c not in ("topic", "status_id")])
-        .select(*TYPED_COLUMNS)
-    )
+    return rows.groupBy("topic", "status_id").agg(winner).select("topic", "status_id", "w.*")
 
 
-def newest_by(df: DataFrame, keys, order, values) -> DataFrame:
-    """For each ``keys`` group, the ``values`` of the row with the greatest ``order``.
-
-    ``order`` is a list of column names compared left to right (nulls lowest).
-    One aggregation, combined map-side: a group's size never matters.
-    """
-    pick = F.max_by(F.struct(*values), F.struct(*order)).alias("_pick")
-    return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_pick.{v}").alias(v) for v in values])
+def typed_retweets(landed: DataFrame) -> DataFrame:
+    """One typed row per ``(topic, status_id)``: the copy that landed first."""
+    return first_copies(typed_landing_rows(landed)).select(*TYPED_COLUMNS)
 
 
 def latest_post_snapshot(typed: DataFrame) -> DataFrame:

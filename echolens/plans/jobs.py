@@ -7,10 +7,12 @@ tables to operators; the logic lives in ``echolens.operators``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolens.operators import activity, budget, coordination, geo, influence, network, reach, seeding, topics
+from echolens.operators import activity, budget, coordination, geo, influence, network, reach, recommendations, seeding, topics
 from echolens.operators import approx as approx_ops
 from echolens.operators import daily_ranks as daily_ops
 from echolens.operators import feed as feed_ops
@@ -24,6 +26,7 @@ from echolens.sources.tables import Tables
 from echolens.streaming.refresh import read_typed_table, write_typed_table
 
 TOP_K = 10
+RECOMMEND_FROM = dt.datetime(2026, 10, 20)
 
 
 def _typed(spark: SparkSession, root: str) -> DataFrame:
@@ -452,3 +455,8 @@ def amplifier_impact(spark: SparkSession, root: str) -> DataFrame:
 def retweeter_reach_daily(spark: SparkSession, root: str) -> DataFrame:
     """Distinct followers reached per topic and day by the first retweet of each user."""
     return reach.retweeter_reach_daily(_typed(spark, root), Tables(spark, root).follows)
+
+
+def author_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten authors whom each user is likely to retweet next, learned from what was known before 20 October 2026."""
+    return recommendations.author_recommendations(_typed(spark, root), Tables(spark, root).follows, RECOMMEND_FROM)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echolens.functions.parsing import MICROS_PER_DAY, MICROS_PER_HOUR, feed_timestamp, utc_day
-from echolens.schemas import LANDED_TABLE_SCHEMA, LANDING_COLUMNS
+from echolens.schemas import LANDED_TABLE_SCHEMA
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"  # JSON files keep only milliseconds unless told otherwise
 PARTITION_COLUMNS = ("topic", "year", "month", "day", "hour")
 
 
@@ -44,7 +45,7 @@ def write_landing(records: DataFrame, root: str, extra_partitions=(), mode: str
     rewrites its own files and nothing else.
     """
     parts = list(PARTITION_COLUMNS) + list(extra_partitions)
-    writer = with_landing_partitions(records).write.mode(mode).option("ignoreNullFields", "false")
+    writer = with_landing_partitions(records).write.mode(mode).option("ignoreNullFields", "false").option("timestampFormat", MICROSECONDS)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*parts).json(root)
@@ -91,11 +92,6 @@ def _fill_file_columns(df: DataFrame) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def landing_records_only(df: DataFrame) -> DataFrame:
-    """Just the landing columns, in landing order."""
-    return df.select(*LANDING_COLUMNS)
-
-
 def encode_json_lines(records: DataFrame) -> DataFrame:
     """Each landing record as one JSON line in a ``value`` column, nulls kept as JSON nulls.
 

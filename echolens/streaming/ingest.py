@@ -19,16 +19,23 @@ from echolens.operators.feed import classify, parse_messages, split_classified
 from echolens.sources.landing import write_landing
 
 DEFAULT_FLUSH = "300 seconds"
+FEED_FILES = "~feed/"  # sorts behind the names of delivered files, so that these win among copies landed at the same time
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, campaigns: DataFrame, lexicon: DataFrame,
                  landing_root: str, rejects_root: str, with_retweeter: bool = True, keep_unicode: bool = False) -> None:
-    """Land one batch of feed messages and quarantine its rejects, idempotently."""
+    """Land one batch of feed messages and quarantine its rejects, idempotently.
+
+    Messages that say when they were received have landed at that time.
+    """
     classified = classify(parse_messages(batch), keep_unicode).persist()
     try:
         landed, rejects = split_classified(classified, campaigns, lexicon, with_retweeter)
+        if "received_at" in landed.columns:
+            name = F.concat(F.lit(FEED_FILES), F.lpad(F.col("arrival_id").cast("string"), 20, "0"))
+            landed = landed.withColumn("landing_file", name).withColumnRenamed("received_at", "landed_at")
         landed = landed.withColumn("batch", F.lit(batch_id))
-        write_landing(landed.drop("received_at"), landing_root, extra_partitions=("batch",), mode="overwrite")
+        write_landing(landed, landing_root, extra_partitions=("batch",), mode="overwrite")
         (
             rejects.withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
