@@ -63,8 +63,9 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents drawn by how much they resemble those labelled as good."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("wanted"))
+    """Documents drawn by how much they resemble those labelled as good and not as toxic."""
+    wanted = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", wanted.alias("wanted"))
     return importance.resample(read_table(spark, tables_dir, "documents"), labels)
 
 

@@ -12,7 +12,7 @@ import random
 
 SYLLABLES = "ba der lo mi ten sor ka vel in pre tu gan os ril".split()
 
-# What surrounds an article; {t} is a phrase, {s} a sentence or more, {l} a list of links.
+# What surrounds an article; {t} is a phrase, {s} a sentence or more, {l} a list of links, {n} links alone.
 AROUND = [
     "<nav{c}>{l}</nav>", '<div class="nav menu">{l}</div>', '<div id="main-menu">{l}</div>', '<ul class="menu" data-main="0">{l}</ul>',
     '<header><div class="logo" data-main="0">{t}</div>{l}</header>', '<header data-main="0"><h1 data-main="0">{t}</h1><p data-main="0">{s}</p></header>', '<div id="header" data-main="0">{t}{l}</div>',
@@ -32,6 +32,11 @@ AMONG = [
     '<div class="banner" data-main="0">{t}</div>', '<div class="share social" data-main="0">{l}</div>', '<div class="related"><h3 data-main="0">{t}</h3>{l}</div>', '<div class="recommended"><p data-main="0">{s}</p></div>',
     '<div class="tags" data-main="0">{l}</div>', '<aside class="pullout"><p data-main="0">{s}</p></aside>', '<section class="promo"><p data-main="0">{s}</p></section>',
 ]
+# Parts that stand within the article's own element but do not belong to its text.
+WITHIN = [
+    "<nav{c}>{l}</nav>", '<nav><a href="/" data-main="0">{t}</a></nav>', '<form><p data-main="0">{t}</p></form>', '<form action="/join"><p data-main="0">{s}</p><input type="text"><button>{t}</button></form>', '<form data-main="0">{t}</form>',
+    '<footer data-main="0">{t}</footer>', '<footer data-main="0">{s}</footer>', '<footer><p data-main="0">{t}</p></footer>',
+]
 COMMENTS = [
     '<section class="comments"><h2 data-main="0">{t}</h2>{r}</section>', '<div id="comments">{r}</div>', '<ol class="comment-list">{r}</ol>', '<div class="discussion replies">{r}</div>', '<section id="comments">{r}<form><p data-main="0">{t}</p></form></section>',
 ]
@@ -39,6 +44,10 @@ REPLIES = ['<div class="comment"><b>{t}</b><p data-main="0">{s}</p></div>', '<li
 ARTICLES = ["<article{m}>{a}</article>", "<main{m}><article{m}>{a}</article></main>", "<main{m}>{a}</main>"] * 4 + [
     '<div class="content"{m}>{a}</div>', '<div id="content"{m}><div class="post"{m}>{a}</div></div>', '<div class="entry-content"{m}>{a}</div>',
     '<section class="article-body"{m}>{a}</section>', '<div class="story text"{m}>{a}</div>', "<div{m}>{a}</div>", '<div role="main"{m}>{a}</div>', '<td class="main"{m}>{a}</td>', '<article class="post"{m}>{a}</article>',
+] + [
+    # Pages that do not mark their article: it stands in the body, in plain elements or in a layout table.
+    "{a}", "{a}", "{a}", "{a}", "<div>{a}</div>", "<div>{a}</div>", "<div><div>{a}</div></div>", "<center>{a}</center>",
+    "<table><tr><td>{a}</td></tr></table>", '<table><tr><td data-main="0">{n}</td><td>{a}</td></tr></table>', '<table><tr><td data-main="0">{n}</td><td>{a}</td><td data-main="0">{n}</td></tr></table>', "<table><tr><td>{l}</td><td>{a}</td></tr></table>",
 ]
 PARTS = ['<p data-main="1">{s}</p>'] * 12 + [
     '<p data-main="1">{t}</p>', '<h2 data-main="1">{t}</h2>', '<h3 data-main="1">{t}</h3>', '<ul><li data-main="1">{t}</li><li data-main="1">{s}</li></ul>', '<ol><li data-main="1">{s}</li></ol>', '<blockquote data-main="1">{s}</blockquote>',
@@ -58,17 +67,22 @@ def labelled_pages(n: int = 400, seed: int = 1) -> list[str]:
 
     def fill(form: str, **more: str) -> str:
         links = "".join(f'<li data-main="0"><a href="/{words(1, 1)}">{words(1, 3)}</a></li>' for _ in range(rng.randint(1, 6)))
-        more = {"l": f"<ul>{links}</ul>", "r": "", "a": "", "c": rng.choice(("", ' class="top"')), "m": ' data-main="1"', **more}
+        plain = "<br>".join(f'<a href="/{words(1, 1)}">{words(1, 2)}</a>' for _ in range(rng.randint(1, 6)))
+        more = {"l": f"<ul>{links}</ul>", "n": plain, "r": "", "a": "", "c": rng.choice(("", ' class="top"')), "m": ' data-main="1"', **more}
         while "{t}" in form or "{s}" in form:
             form = form.replace("{t}", words(1, 6), 1).replace("{s}", sentences(), 1)
         return form.format(**more)
 
     def page() -> str:
+        if rng.random() < 0.15:  # a short page of nothing but its text
+            return "<html><body>" + "".join(fill(PARTS[0]) for _ in range(rng.randint(1, 3))) + "</body></html>"
         body = [fill(rng.choice(PARTS)) for _ in range(rng.randint(1, 12))]
         if rng.random() < 0.8:
             body.insert(0, fill('<h1 data-main="1">{t}</h1>'))
         for _ in range(rng.choice((0, 0, 1, 2))):
             body.insert(rng.randint(1, len(body)), fill(rng.choice(AMONG)))
+        for _ in range(rng.choice((0, 0, 0, 1, 2))):
+            body.insert(rng.choice((0, len(body), rng.randint(0, len(body)))), fill(rng.choice(WITHIN)))
         remarks = fill(rng.choice(COMMENTS), r="".join(fill(rng.choice(REPLIES)) for _ in range(rng.randint(1, 5)))) if rng.random() < 0.5 else ""
         inside = rng.random() < 0.4
         article = fill(rng.choice(ARTICLES), a="".join(body) + remarks * inside)
@@ -76,7 +90,7 @@ def labelled_pages(n: int = 400, seed: int = 1) -> list[str]:
         after = "".join(fill(f) for f in rng.sample(AROUND + AMONG, rng.randint(0, 4)))
         whole = before + article + remarks * (not inside) + after
         for _ in range(rng.choice((0, 0, 1, 2))):
-            whole = f"<div{rng.choice(('', ' class=\"container\"', ' id=\"page\"', ' class=\"wrapper\"'))} data-main=\"0\">{whole}</div>"
-        return f'<html data-main="0"><body data-main="0">{whole}</body></html>'
+            whole = f"<div{rng.choice(('', ' class=\"container\"', ' id=\"page\"', ' class=\"wrapper\"'))}>{whole}</div>"
+        return f"<html><body>{whole}</body></html>"
 
     return [page() for _ in range(n)]

@@ -10,6 +10,7 @@ learned from labelled pages; elements without a label are summed over.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -24,6 +25,7 @@ from echolens.llm.labelled_pages import labelled_pages
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
+OPEN_COMMENT = re.compile(r"<!--.*\Z", re.S)
 # Elements whose content is never shown as running text.
 UNREAD = frozenset("script style noscript template iframe object svg annotation annotation-xml mphantom canvas audio video head title textarea select option button label datalist".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
@@ -59,6 +61,8 @@ def parse(html: str) -> Page:
     page = Page([-1], [0], [("", "")])
     stack: list[tuple[str, int]] = [("", 0)]  # tag and the element that its text belongs to
     at = block = hidden = links = 0
+    opened: Counter[str] = Counter()  # how many elements of each kind are open
+    last_end = html.rfind(">")
 
     def add(text: str) -> None:
         if stack[-1][0] == "head" and text.strip():
@@ -73,19 +77,23 @@ def parse(html: str) -> Page:
         nonlocal hidden, links, block
         while len(stack) > to:
             tag = stack.pop()[0]
+            opened[tag] -= 1
             hidden -= tag in UNREAD
             links -= tag == "a"
             block += tag not in INLINE
 
-    while found := MARKUP.search(html, at):
+    # Behind the last ">" no tag is complete, and only a comment can begin.
+    while found := (MARKUP if at <= last_end else OPEN_COMMENT).search(html, at):
         add(html[at: found.start()])
         at = found.end()
+        if at > last_end and found.re is OPEN_COMMENT:
+            break
         closing, tag, attributes = found.group(1, 2, 3) if found.group(2) else found.group(4, 5, 6)
         if not tag:
             continue
         tag = tag.lower()
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[i][0] == tag:
                     leave(i)
                     break
@@ -100,7 +108,7 @@ def parse(html: str) -> Page:
         if tag not in INLINE:
             block += 1
             closes, holds = ENDS.get(tag, {"p"}), HOLDS.get(tag, {"td", "th", "li", "div", "body", "article", "section"})
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if any(opened[c] for c in closes) else ():
                 if stack[i][0] in closes:
                     leave(i)
                     break
@@ -117,6 +125,7 @@ def parse(html: str) -> Page:
         if attributes.endswith("/") and tag in ("svg", "path", "g"):
             continue
         stack.append((tag, element))
+        opened[tag] += 1
         hidden += tag in UNREAD
         links += tag == "a"
         if tag in RAW:

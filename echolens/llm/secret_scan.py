@@ -1,7 +1,7 @@
 """Finding credentials in text, with a random forest against false alarms.
 
 A wide pattern picks candidates: long tokens with digits, values assigned to
-password-like names, and private key blocks.  Each candidate is described by its
+password-like names, passwords in addresses, and private key blocks.  Each candidate is described by its
 length, the changes between kinds of characters in it, how much of it
 dictionary words cover, whether it is part of a path, and the words next to it.
 A random forest trained on labelled findings decides which are real.  The
@@ -17,23 +17,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TREES, DEPTH = 20, 6
+TREES, DEPTH = 20, 8
 MASK = "[secret]"
 
 NAMES = "password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth[a-z]*|bearer"
 # Cheap looks at the characters in front come first, as they are taken at every place of every text.
 CANDIDATE = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]*PRIVATE KEY-----)?"
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s*+[A-Z][A-Za-z0-9-]*+:[^\n]*+){0,8}[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]*PRIVATE KEY-----)?"
+    r"|(?<=:)(?<=://[^\s:/@]{0,60}:)[^\s:/@\"'<>]++(?=@)"
     r"|(?<=[\s=:\"'])(?<=[=:][\"']|[=:]|[=:]\s|[=:]\s[\"'])"
-    rf"(?<=(?i:{NAMES.replace('?', '{0,1}').replace('*', '{0,10}')})[\"']{{0,1}}\s{{0,2}}[=:]\s{{0,1}}[\"']{{0,1}})[^\s\"',;<>|]{{6,}}"
+    rf"(?<=(?i:{NAMES.replace('?', '{0,1}').replace('*', '{0,10}')})[\"']{{0,1}}\s{{0,2}}[=:]\s{{0,1}}[\"']{{0,1}})[^\s\"',;<>|]{{6,}}(?:,(?!\w*[=:])[^\s\"',;<>|]+){{0,20}}"
     r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}")
 KNOWN = "^(AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|AIza|eyJ|-----BEGIN)"
 # Words that people put into names, paths and placeholders.
-DICTIONARY = """access account admin backup build change chapter client commit config content create data date default demo dist document dummy
-example file first format general guide http image index install item letter library local login main manual message model module name network number
-object order package page pass password path photo place please project public python random readme release report request sample secret section server
-service session setting source standard start static string system table test text thumb time title token total type update user value version video welcome
-with world your""".split()
+DICTIONARY = """access account action active address admin agent apache archive article asset auth author backup base batch block book branch browser build button
+cache call change chapter check class client cloud cluster code color column command comment commit common company config connect content copy core count create custom
+data date debug default demo deploy design detail device dist document domain download driver dummy editor email engine enter entry error event example export
+field file filter final first folder font form format frame function general global graph green group guide handler header hello helper home host http icon image import index
+info input install item join label language layout letter level library light line link list local login main manager manual market master media member memory menu message method
+model module monitor name network number object office option order output package page panel parent pass password path phone photo place please plugin process product profile
+project public python random readme release remote report request""".split() + """sample script search secret section server service session setting source standard start static string
+system table test text thumb time title token total type update user value version video welcome with world your""".split()
 
 FEATURES = {
     "length": lambda c, before, after: F.length(c),
@@ -46,6 +50,7 @@ FEATURES = {
     "hexadecimal": lambda c, before, after: c.rlike("^[0-9a-fA-F]+$").cast("int"),
     "known_form": lambda c, before, after: c.rlike(KNOWN).cast("int"),
     "path": lambda c, before, after: (before.rlike(r"[/\\.@?&#]$") | after.rlike(r"^[/\\.@]\w")).cast("int"),
+    "address_login": lambda c, before, after: (before.rlike(r"://[^\s:/@]*:$") & after.startswith("@")).cast("int"),
     "named_secret": lambda c, before, after: before.rlike(rf"(?i)({NAMES})\W{{0,5}}$").cast("int"),
     "named_else": lambda c, before, after: before.rlike(r"(?i)\b(commit|revision|sha-?\d*|md5|checksum|hash|digest|integrity|uuid|guid|build|version|order|invoice|card|phone|isbn|doi|id|ref|base64)\W{0,5}$").cast("int"),
 }
@@ -64,7 +69,16 @@ def labelled_findings(spark: SparkSession, copies: int = 120) -> DataFrame:
     number = F.conv(F.substring(digest, 1, 13), 16, 10)
     cut = lambda c, n, spread=1: F.substring(c, F.lit(1), (F.pmod(F.hash("id"), F.lit(spread)) + n).cast("int"))
     join = lambda *parts: F.concat(*(F.lit(p) if isinstance(p, str) else p for p in parts))
-    forms = [  # before, candidate, label
+    some = F.substring(F.regexp_replace(mixed, "[0-9]", ""), 1, 6)
+    spoken = F.translate(F.substring(digest, 3, 6), "0123456789abcdef", "aeioulnrstmhdgpk")  # like a word, but in no dictionary
+    forms = [  # before, candidate, label, and what comes after if it isn't a space
+        ("postgres://app:", join(some, "!", cut(mixed, 1, 3)), 1, "@db.example"), ("https://bot:", cut(mixed, 8, 12), 1, "@git.exam"), ("redis://:", cut(digest, 16, 17), 1, "@10.0.0.5"), ("mongodb://reader:", join(word, cut(number, 4), "%", some), 1, "@host.exa"),
+        ("postgres://user:", word, 0, "@localhost"), ("https://name:", join("your-", word), 0, "@example.o"), ("amqp://guest:", F.lit("guest"), 0, "@localhost"), ("mysql://user:", F.lit("password"), 0, "@localhost"), ("ftp://user:", F.lit("xxxxxx"), 0, "@host.exa"),
+        ("postgres://app:", join(spoken, "!", F.lower(some)), 1, "@db.example"), ("https://deploy:", join(spoken, cut(number, 1, 3)), 1, "@git.exam"), ("mysql://root:", join(spoken, "-", spoken), 1, "@db.exampl"), ("redis://:", join(cut(digest, 4, 4), word), 1, "@10.0.0.5"), ("amqp://app:", join(spoken, "!x"), 1, "@mq.exampl"),
+        ("password = ", join(spoken, cut(number, 1, 2), "!x"), 1), ("my password: ", join(spoken, "-", F.lower(some), "-", cut(number, 1)), 1), ("pwd: ", join(spoken, cut(number, 2)), 1),
+        ("password=", join(some, cut(number, 2), ",", cut(mixed, 2, 4), "!"), 1), ("passphrase: ", join(some, "-", cut(mixed, 6), "-", cut(digest, 6)), 1), ("secret: '", join("$", cut(mixed, 12, 12), "#"), 1),
+        ("password=", join("${", F.upper(word), "_PASSWORD}"), 0), ("token=", join("process.env.", F.upper(word), "_TOKEN"), 0), ("password: ", join("get_", word, "(", other, ")"), 0), ("secret = ", join(word, ".", other, ".read()"), 0),
+        ("\n", join("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,", cut(capitals, 16), "\n\n", mixed), 1),
         ("password=", cut(digest, 12, 20), 1), ("passwd: ", cut(mixed, 10, 14), 1), ('token = "', cut(digest, 32, 9), 1), ("secret=", cut(mixed, 20, 30), 1),
         ("api_key: ", cut(digest, 32), 1), ('"access_key": "', cut(mixed, 40), 1), ("Authorization: Bearer ", cut(mixed, 40, 40), 1), ("pwd=", join(cut(mixed, 7, 5), "!9"), 1),
         ("found here ", join("AKIA", cut(capitals, 16)), 1), ("of the ", join("AKIA", cut(capitals, 16)), 1), (". ", join("ghp_", cut(mixed, 36)), 1), ("with ", join("xoxb-", cut(number, 11), "-", cut(mixed, 24)), 1),
@@ -78,7 +92,8 @@ def labelled_findings(spark: SparkSession, copies: int = 120) -> DataFrame:
     ]
     rows = spark.range(copies * len(forms)).withColumn("form", F.col("id") % len(forms))
     choose = lambda i: F.element_at(F.array(*(f[i] if isinstance(f[i], Column) else F.lit(f[i]) for f in forms)), (F.col("form") + 1).cast("int"))
-    return rows.select(choose(0).alias("before"), choose(1).alias("candidate"), F.lit(" ").alias("after"), choose(2).cast("double").alias("label"))
+    forms = [(*f, " ")[:4] for f in forms]
+    return rows.select(choose(0).alias("before"), choose(1).alias("candidate"), choose(3).alias("after"), choose(2).cast("double").alias("label"))
 
 
 def described(candidate: Column, before: Column, after: Column) -> list[Column]:
@@ -92,7 +107,7 @@ def train_forest(findings: DataFrame, trees: int = TREES, depth: int = DEPTH) ->
 
     rows = findings.select(*described(F.col("candidate"), F.col("before"), F.col("after")), "label").coalesce(1)
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1, featureSubsetStrategy="sqrt").fit(rows)
+    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1, featureSubsetStrategy="onethird").fit(rows)
     return forest_expression(model.toDebugString, list(FEATURES))
 
 

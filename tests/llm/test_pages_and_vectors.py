@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import time
 
 import numpy as np
 
@@ -42,6 +43,33 @@ def test_main_text_of_unseen_layouts(spark):
     assert found == {1: "Head " + " ".join(f"Part {i} of an article & more of it, in whole sentences. They go on." for i in range(4)), 2: "", 3: "", 4: ""}
 
 
+def test_articles_in_plain_layouts():
+    text = "".join(f"<p>Part {i} of an article with words. They go on and on, in whole sentences, for a while.</p>" for i in range(4))
+    links = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">About us</a></li></ul></nav>'
+    layouts = [
+        f"<body>{links}{text}<footer>Copyright by us</footer></body>", f"<body><div>{text}</div></body>", f"<body><table><tr><td>{text}</td></tr></table></body>",
+        f'<body><table><tr><td><a href="/">Home</a><br><a href="/x">News</a></td><td>{text}</td></tr></table></body>', f'<body><main><nav><a href="/">Home</a></nav>{text}</main></body>',
+        f"<body><article>{text}<form><p>Enter your mail</p></form></article></body>", f"<body><article>{text}<footer>Posted by Ann</footer></article></body>",
+        "<body><p>Two short paragraphs. Nothing else.</p><p>This is the second one.</p></body>",
+    ]
+    found = main_text.main_texts(layouts, main_text.train(labelled_pages()), main_text.Memo())
+    article = re.sub("<[^>]+>", " ", text)
+    assert found == [" ".join(article.split())] * 7 + ["Two short paragraphs. Nothing else. This is the second one."]
+
+
+def test_long_broken_pages_are_read_in_linear_time():
+    for page in ("<div></x>" * 100_000, "<font>" * 50_000 + "<ul>" * 50_000, "<a " * 400_000, "<div>" * 100_000 + "</p>" * 100_000):
+        began = time.process_time()
+        main_text.parse(page)
+        assert time.process_time() - began < 20
+
+
+def test_repeated_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, "<p>Same text. Again.</p>")] * 3, "page_id long, html string")
+    assert [tuple(r) for r in main_text.extract_main_text(pages).collect()] == [(1, "Same text. Again.")] * 3
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_messages_give_exact_marginals():
     f = main_text.Forest(np.array([-1, 0, 0, 1]), [np.array([0]), np.array([1, 2]), np.array([3])], np.zeros((4, 1)))
     rng = np.random.default_rng(1)
