@@ -34,7 +34,7 @@ BREAKS = " \n\t"
 BREAK = re.compile(f"[{BREAKS}]")
 MEMO_WORDS = 250_000
 SLICE_BYTES = 6_000_000
-WORDS_A_CALL, CALLS_AT_ONCE = 256, 48
+WORDS_A_CALL, CALLS_AT_ONCE = 256, 200
 
 
 class TextEncoder:
