@@ -9,10 +9,11 @@ All arithmetic is exact ``DECIMAL(38, 0)``, so the parts always sum to ``B``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echolens.operators.geo import UNKNOWN_PLACE
+from echolens.session import path_exists
 
 WEIGHT_SCALE = 1_000_000
 DEC = "decimal(38,0)"
@@ -61,3 +62,33 @@ def budget_allocation(efficiency: DataFrame, penetration: DataFrame, placed: Dat
     place_cents = _split(place_items, ["topic"], "place", "B").select("topic", "place", F.col("cents").alias("A"))
     author_items = eligible.select("topic", "place", "author_id", F.col("aw").alias("w")).join(place_cents, ["topic", "place"])
     return _split(author_items, ["topic", "place"], "author_id", "A").select("topic", "place", "author_id", "cents")
+
+
+def _versions(spark: SparkSession, folder: str) -> int:
+    """How many times a run was published in full."""
+    n = 0
+    while path_exists(spark, f"{folder}/version={n}/_SUCCESS"):
+        n += 1
+    return n
+
+
+def publish_allocation(allocation: DataFrame, root: str, run: str) -> None:
+    """Publish a budget run under its name; it replaces an earlier one of that name once it is complete."""
+    folder = f"{root}/run={run}"
+    allocation.write.mode("overwrite").parquet(f"{folder}/version={_versions(allocation.sparkSession, folder)}")
+
+
+def read_allocation(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """The budget run published last under ``run``."""
+    folder = f"{root}/run={run}"
+    return spark.read.parquet(f"{folder}/version={_versions(spark, folder) - 1}")
+
+
+def budget_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each author's cents and place in two budget runs, and the change; authors in neither run have no row."""
+    def side(run: DataFrame, name: str) -> DataFrame:
+        return run.withColumnsRenamed({"place": f"{name}_place", "cents": f"{name}_cents"})
+
+    before, after = (F.coalesce(f"{name}_cents", F.lit(0)) for name in ("earlier", "later"))
+    return side(earlier, "earlier").join(side(later, "later"), ["topic", "author_id"], "full").select(
+        "topic", "author_id", "earlier_place", "later_place", before.alias("earlier_cents"), after.alias("later_cents"), (after - before).alias("change_cents"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolens.operators import activity, budget, coordination, geo, influence, network, reach, recommendations, seeding, topics
+from echolens.operators import activity, audiences, author_days, budget, coordination, cube, geo, influence, network, reach, recommendations, seeding, topics
 from echolens.operators import approx as approx_ops
 from echolens.operators import daily_ranks as daily_ops
 from echolens.operators import feed as feed_ops
@@ -27,6 +27,7 @@ from echolens.streaming.refresh import read_typed_table, write_typed_table
 
 TOP_K = 10
 RECOMMEND_FROM = dt.datetime(2026, 10, 20)
+EARLIER_BUDGET = dt.datetime(2026, 10, 16, tzinfo=dt.timezone.utc)
 
 
 def _typed(spark: SparkSession, root: str) -> DataFrame:
@@ -192,14 +193,44 @@ def top_influencers_by_place(spark: SparkSession, root: str) -> DataFrame:
     return geo.top_influencers_by_place(_scores(typed), _placed(typed, places), 5)
 
 
+def _allocation(landed: DataFrame, costs: DataFrame, places: DataFrame, campaigns: DataFrame) -> DataFrame:
+    typed = typed_ops.typed_retweets(landed)
+    placed = _placed(typed, places)
+    eff = influence.influencer_efficiency(_metrics(typed), typed_ops.latest_costs(costs))
+    return budget.budget_allocation(eff, geo.geo_penetration(typed, placed, places), placed, campaigns)
+
+
 def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Each campaign's budget in cents over places, then over their authors."""
     t = Tables(spark, root)
+    return _allocation(t.landed_records, t.author_costs, t.places, t.campaigns)
+
+
+def budget_drift(spark: SparkSession, root: str, earlier: dt.datetime = EARLIER_BUDGET) -> DataFrame:
+    """Publish the budgets as they were at ``earlier`` and as they are now; return each author's change."""
+    t, path = Tables(spark, root), shared_scratch(spark, "budgets")
+    before = _allocation(t.landed_records.where(F.col("landed_at") < F.lit(earlier)), t.author_costs.where(F.col("quoted_at") < F.lit(earlier)), t.places, t.campaigns)
+    budget.publish_allocation(before, path, "earlier")
+    budget.publish_allocation(budget_allocation(spark, root), path, "latest")
+    return budget.budget_drift(budget.read_allocation(spark, path, "earlier"), budget.read_allocation(spark, path, "latest"))
+
+
+def audience_places(spark: SparkSession, root: str) -> DataFrame:
+    """Where the followers of each retweeted author live."""
+    t, typed = Tables(spark, root), _typed(spark, root)
+    return audiences.audience_places(typed, t.follows, profile_ops.author_profile_upsert(t.author_profiles, typed), t.places)
+
+
+def penetration_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How far penetration is understated because the ingest drops authors with accented names or places."""
+    t = Tables(spark, root)
+    return audiences.penetration_gap(t.feed_messages, t.campaigns, t.places)
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all subtotals by topic, day, place and mood as a new version of one table, and read it back."""
     typed = _typed(spark, root)
-    placed = _placed(typed, t.places)
-    eff = influence.influencer_efficiency(_metrics(typed), typed_ops.latest_costs(t.author_costs))
-    pen = geo.geo_penetration(typed, placed, t.places)
-    return budget.budget_allocation(eff, pen, placed, t.campaigns)
+    return profile_ops.write_next_version(cube.dashboard_cube(typed, _placed(typed, Tables(spark, root).places)), shared_scratch(spark, "dashboard"))
 
 
 # --------------------------------------------------------------- network
@@ -429,6 +460,11 @@ def viral_post_classifier(spark: SparkSession, root: str) -> DataFrame:
     return learning_ops.viral_post_classifier(_typed(spark, root))
 
 
+def author_day_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of each author when a day began, and the retweets that the day brought."""
+    return author_days.author_day_features(_typed(spark, root), Tables(spark, root).author_costs)
+
+
 def author_segments(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments of authors by scaled reach features."""
     return learning_ops.author_segments(influence.scaled_author_features(_metrics(_typed(spark, root))))
