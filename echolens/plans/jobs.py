@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolens.operators import activity, audiences, author_days, budget, coordination, cube, geo, influence, network, reach, recommendations, seeding, topics
+from echolens.operators import activity, audiences, author_days, backfill, budget, coordination, cube, geo, influence, network, reach, recommendations, seeding, topics
 from echolens.operators import approx as approx_ops
 from echolens.operators import daily_ranks as daily_ops
 from echolens.operators import feed as feed_ops
@@ -28,6 +28,7 @@ from echolens.streaming.refresh import read_typed_table, write_typed_table
 TOP_K = 10
 RECOMMEND_FROM = dt.datetime(2026, 10, 20)
 EARLIER_BUDGET = dt.datetime(2026, 10, 16, tzinfo=dt.timezone.utc)
+NEW_TOPIC, NEW_TERMS = "harbour", ["harbour", "morning coffee"]
 
 
 def _typed(spark: SparkSession, root: str) -> DataFrame:
@@ -478,6 +479,13 @@ def campaign_seed_authors(spark: SparkSession, root: str) -> DataFrame:
     return seeding.campaign_seed_authors(_typed(spark, root), t.follows, typed_ops.latest_costs(t.author_costs), t.campaigns)
 
 
+def campaign_backfill(spark: SparkSession, root: str, topic: str = NEW_TOPIC, terms: list[str] = NEW_TERMS) -> DataFrame:
+    """Land a new campaign's retweets from all that is stored, and read its records back."""
+    t = Tables(spark, root)
+    found = backfill.campaign_history(t.landed_records, t.feed_messages, t.lexicon, topic, terms)
+    return backfill.land_history(found, shared_scratch(spark, "backfill"), topic)
+
+
 def coordinated_retweeters(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of users who keep retweeting the same posts within ten minutes of each other."""
     return coordination.coordinated_retweeters(_typed(spark, root))
