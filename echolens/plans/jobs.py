@@ -207,10 +207,10 @@ def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
     return _allocation(t.landed_records, t.author_costs, t.places, t.campaigns)
 
 
-def budget_drift(spark: SparkSession, root: str, earlier: dt.datetime = EARLIER_BUDGET) -> DataFrame:
-    """Publish the budgets as they were at ``earlier`` and as they are now; return each author's change."""
+def budget_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the budgets as they were on 16 October 2026 and as they are now; return each author's change."""
     t, path = Tables(spark, root), shared_scratch(spark, "budgets")
-    before = _allocation(t.landed_records.where(F.col("landed_at") < F.lit(earlier)), t.author_costs.where(F.col("quoted_at") < F.lit(earlier)), t.places, t.campaigns)
+    before = _allocation(t.landed_records.where(F.col("landed_at") < F.lit(EARLIER_BUDGET)), t.author_costs.where(F.col("quoted_at") < F.lit(EARLIER_BUDGET)), t.places, t.campaigns)
     budget.publish_allocation(before, path, "earlier")
     budget.publish_allocation(budget_allocation(spark, root), path, "latest")
     return budget.budget_drift(budget.read_allocation(spark, path, "earlier"), budget.read_allocation(spark, path, "latest"))
@@ -479,11 +479,11 @@ def campaign_seed_authors(spark: SparkSession, root: str) -> DataFrame:
     return seeding.campaign_seed_authors(_typed(spark, root), t.follows, typed_ops.latest_costs(t.author_costs), t.campaigns)
 
 
-def campaign_backfill(spark: SparkSession, root: str, topic: str = NEW_TOPIC, terms: list[str] = NEW_TERMS) -> DataFrame:
+def campaign_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Land a new campaign's retweets from all that is stored, and read its records back."""
     t = Tables(spark, root)
-    found = backfill.campaign_history(t.landed_records, t.feed_messages, t.lexicon, topic, terms)
-    return backfill.land_history(found, shared_scratch(spark, "backfill"), topic)
+    found = backfill.campaign_history(t.landed_records, t.feed_messages, t.lexicon, NEW_TOPIC, NEW_TERMS)
+    return backfill.land_history(found, shared_scratch(spark, "backfill"), NEW_TOPIC)
 
 
 def coordinated_retweeters(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from echolens.schemas import LANDING_SCHEMA
 from echolens.session import path_exists
 
 MAX_BYTES = 5_000_000
@@ -38,11 +39,10 @@ def delivery_lines(records: DataFrame, resumed_at: dt.datetime = EPOCH) -> DataF
 
     Records that landed before ``resumed_at``, when delivery started again, are all delivered at that time.
     """
-    fields = [c for c in records.columns if c not in ("landed_at", "landing_file")]
     landed = F.unix_micros("landed_at")
     return records.select(
         F.col("searched_names").alias("topic"), landed.alias("landed"), F.greatest(landed, F.unix_micros(F.lit(resumed_at))).alias("at"),
-        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("line"))
+        F.to_json(F.struct(*LANDING_SCHEMA.fieldNames()), {"ignoreNullFields": "false"}).alias("line"))
 
 
 def _line_bytes():
