@@ -135,3 +135,15 @@ def test_dedup_stream_keeps_first_copies(spark, scratch_dir):
     for r in got.itertuples():
         if r.arrival_id not in set(first["arrival_id"]):
             assert r.received_at - firsts[r.value] > pd.Timedelta(hours=24)
+
+
+def test_dedup_stream_keeps_texts_that_come_late_and_spaced_copies(spark, scratch_dir):
+    day = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    # Made up for the test: text "b" was received nine days before the messages around it.
+    turns = [[(1, 0, "a"), (2, 9, "c"), (3, 9, "c")], [(4, 9, "d"), (5, 9.5, "c")], [(6, 0, "b"), (7, 10.5, "c"), (8, 12, "c")], [(9, 12, "b"), (10, 12.5, "c")]]
+    for rows in turns:
+        feed = spark.createDataFrame([(i, day + dt.timedelta(days=d), v) for i, d, v in rows], "arrival_id long, received_at timestamp, value string")
+        feed.write.mode("append").parquet(os.path.join(scratch_dir, "feed"))
+        out = os.path.join(scratch_dir, "out")
+        dedup.run_feed_dedup(read_feed_stream(spark, os.path.join(scratch_dir, "feed")), out, os.path.join(scratch_dir, "ck"), available_now=True).awaitTermination()
+    assert sorted(r.arrival_id for r in spark.read.parquet(out).collect()) == [1, 2, 4, 6, 7, 8, 9]
