@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -49,10 +49,12 @@ def _new_files(spark: SparkSession, landing_root: str, root: str, manifest: Data
     return [r["path"] for r in files.collect()]
 
 
-def _sum_of(records: DataFrame) -> tuple:
-    """The number of records and a checksum that does not depend on their order."""
-    each: Column = F.xxhash64(F.to_json(F.struct(*COLUMNS), {"ignoreNullFields": "false"})).cast("decimal(20,0)")
-    return tuple(records.agg(F.count("*"), F.sum(each)).first())
+def _sum_of(records: DataFrame, distinct: bool = False) -> tuple:
+    """The number of (distinct) records and a checksum that does not depend on their order."""
+    text = F.to_json(F.struct(*COLUMNS), {"ignoreNullFields": "false"})
+    each = records.select(F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two"))
+    each = each.distinct() if distinct else each
+    return tuple(each.agg(F.count("*"), F.sum(F.col("one").cast("decimal(20,0)"))).first())
 
 
 def compact_landing(spark: SparkSession, landing_root: str, root: str) -> bool:
@@ -72,13 +74,12 @@ def compact_landing(spark: SparkSession, landing_root: str, root: str) -> bool:
     if path_exists(spark, f"{root}/data"):
         stored = _read_folders(spark, root, manifest.join(touched, ["folder_topic", "folder_day"], "left_semi"))
         records = incoming.unionByName(stored)
-    records = records.distinct()
     # Rebalancing merges small folders' rows into one file each and splits large ones.
-    records.hint("rebalance", "folder_topic", "folder_day").withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", "folder_topic", "folder_day").parquet(f"{root}/data")
+    records.distinct().hint("rebalance", "folder_topic", "folder_day").withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", "folder_topic", "folder_day").parquet(f"{root}/data")
     spark.createDataFrame([(p, run) for p in paths], "path string, run string").write.mode("append").partitionBy("run").parquet(f"{root}/sources")
 
     written = _all_folders(spark, root).where(F.col("run") == run)
-    if _sum_of(written) != _sum_of(records):
+    if _sum_of(written) != _sum_of(records, distinct=True):  # digests are moved, not whole records
         raise RuntimeError(f"the records written by run {run} differ from their source; the manifest was left as it is")
     fresh = written.select("run", "folder_topic", "folder_day").distinct()
     # A run whose folders were all written again later still counts as finished.
