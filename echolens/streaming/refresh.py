@@ -48,7 +48,9 @@ def read_typed_table(spark: SparkSession, root: str) -> DataFrame | None:
     if not path_exists(spark, root):
         return None
     declared = typed_retweets(spark.createDataFrame([], LANDED_TABLE_SCHEMA)).schema
-    return spark.read.schema(declared).parquet(root).select(*TYPED_COLUMNS)
+    table = spark.read.schema(declared).parquet(root).select(*TYPED_COLUMNS)
+    table.isEmpty()  # reads the first file now, so that damage there stops the job here
+    return table
 
 
 def append_new_typed(batch: DataFrame, root: str) -> None:
