@@ -51,8 +51,8 @@ def whole_object(value: Column) -> Column:
     both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
     alone = F.try_variant_get(both, F.lit("$[1]"), "string") == F.lit("end")
     no_more = F.try_variant_get(both, F.lit("$[2]"), "variant").isNull()
-    first = F.try_variant_get(both, F.lit("$[0]"), "variant")
-    return F.when(alone & no_more & F.schema_of_variant(first).startswith("OBJECT"), first)
+    opens = value.rlike(r"^[ \t\r\n]*\{")
+    return F.when(opens & alone & no_more, F.try_variant_get(both, F.lit("$[0]"), "variant"))
 
 
 def _wrong_text(v: Column) -> Column:
@@ -130,7 +130,7 @@ def flatten(accepted: DataFrame, with_retweeter: bool = False) -> DataFrame:
     extra = []
     if with_retweeter:
         extra.append(decimal_long(F.get_json_object(F.col("m.user"), "$.id")).cast("string").alias("retweeter_id"))
-    keep = [c for c in ("arrival_id", "received_at") if c in accepted.columns]
+    keep = [c for c in ("arrival_id", "received_at", "reject_reason", "is_english", "rejected") if c in accepted.columns]
     return accepted.select(*keep, *cols, *extra, F.col("m.retweeted_status.text").alias("rt_text"))
 
 
@@ -154,21 +154,31 @@ def ingest(feed: DataFrame, campaigns: DataFrame, lexicon: DataFrame, with_retwe
     ``rejects`` has ``arrival_id, reject_reason, value``.  Messages without an
     ``arrival_id`` column, such as text lines, give rows without one.
     """
-    return split_classified(classify(parse_messages(feed)), campaigns, lexicon, with_retweeter)
+    return split_messages(flat_messages(feed, with_retweeter), campaigns, lexicon)
 
 
-def split_classified(c: DataFrame, campaigns: DataFrame, lexicon: DataFrame, with_retweeter: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``ingest`` for messages that are parsed and classified already."""
-    rejects = c.where(F.col("reject_reason").isNotNull()).select(*[k for k in ("arrival_id",) if k in c.columns], "reject_reason", "value")
-    accepted = c.where(F.col("reject_reason").isNull() & F.col("is_english"))
-    tagged = tag_campaigns(flatten(accepted, with_retweeter), campaigns)
+def flat_messages(feed: DataFrame, with_retweeter: bool = False, keep_unicode: bool = False) -> DataFrame:
+    """All messages as flat fields, with their ``reject_reason``, ``is_english`` and, if rejected, their text as ``rejected``.
+
+    What isn't read of a message is left out, so these rows are small to keep.  None is filtered
+    out here: Spark would move the filter in front of the parsing and so parse each message many times.
+    """
+    c = classify(parse_messages(feed), keep_unicode)
+    return flatten(c.withColumn("rejected", F.when(F.col("reject_reason").isNotNull(), F.col("value"))), with_retweeter)
+
+
+def split_messages(flat: DataFrame, campaigns: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``ingest`` for messages that are flat already."""
+    rejects = flat.where(F.col("reject_reason").isNotNull()).select(
+        *[k for k in ("arrival_id",) if k in flat.columns], "reject_reason", F.col("rejected").alias("value"))
+    accepted = flat.where(F.col("reject_reason").isNull() & F.col("is_english")).drop("reject_reason", "is_english", "rejected")
+    tagged = tag_campaigns(accepted, campaigns)
     scored = score_texts(tagged, "rt_status_text", lexicon, keep=("label",)).withColumnRenamed("label", "sentiment")
-    extra = ["retweeter_id"] if with_retweeter else []
     landed = scored.select(
         *[c for c in ("arrival_id", "received_at") if c in scored.columns],
         *[F.col(n) for n in LANDING_COLUMNS if n != "sentiment"],
         F.col("sentiment").cast("int").alias("sentiment"),
-        *extra,
+        *[c for c in ("retweeter_id",) if c in scored.columns],
     )
     return landed, rejects
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echolens.operators.feed import classify, parse_messages, split_classified
+from echolens.operators.feed import flat_messages, split_messages
 from echolens.sources.landing import write_landing
 
 DEFAULT_FLUSH = "300 seconds"
@@ -28,21 +28,22 @@ def ingest_batch(batch: DataFrame, batch_id: int, campaigns: DataFrame, lexicon:
 
     Messages that say when they were received have landed at that time.
     """
-    classified = classify(parse_messages(batch), keep_unicode).persist()
+    flat = flat_messages(batch, with_retweeter, keep_unicode).persist()
     try:
-        landed, rejects = split_classified(classified, campaigns, lexicon, with_retweeter)
-        if "received_at" in landed.columns:
-            name = F.concat(F.lit(FEED_FILES), F.lpad(F.col("arrival_id").cast("string"), 20, "0"))
-            landed = landed.withColumn("landing_file", name).withColumnRenamed("received_at", "landed_at")
-        landed = landed.withColumn("batch", F.lit(batch_id))
-        write_landing(landed, landing_root, extra_partitions=("batch",), mode="overwrite")
+        landed, rejects = split_messages(flat, campaigns, lexicon)
+        # Rejects come first: their one stage parses all messages, on which the many stages of landing would wait for each other.
         (
             rejects.withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(rejects_root)
         )
+        if "received_at" in landed.columns:
+            name = F.concat(F.lit(FEED_FILES), F.lpad(F.col("arrival_id").cast("string"), 20, "0"))
+            landed = landed.withColumn("landing_file", name).withColumnRenamed("received_at", "landed_at")
+        landed = landed.withColumn("batch", F.lit(batch_id))
+        write_landing(landed, landing_root, extra_partitions=("batch",), mode="overwrite")
     finally:
-        classified.unpersist()
+        flat.unpersist()
 
 
 def run_feed_ingest(feed_stream: DataFrame, campaigns: DataFrame, lexicon: DataFrame, landing_root: str,

@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from echolens.operators.feed import ingest, outcomes
+from echolens.operators.feed import flat_messages, ingest, outcomes
 from echolens.sources.tables import Tables
 
 from conftest import data_dir
@@ -229,3 +229,11 @@ def test_deeply_nested_keys_are_counted(spark):
     for _ in range(70):
         value = '{"a":' + value + "}"
     assert schema_drift(_feed(spark, [value])).count() == 70
+
+
+def test_rows_kept_between_the_outputs_are_flat(spark):
+    """Only rejected messages keep their text, and none keeps a parsed form of the whole message."""
+    feed = spark.createDataFrame([(1, '{"lang": "fr", "more": "made up for the test"}'), (2, "{broken")], "arrival_id long, value string")
+    flat = flat_messages(feed)
+    assert {"value", "m", "v"}.isdisjoint(flat.columns)
+    assert [(r.arrival_id, r.reject_reason, r.rejected) for r in flat.orderBy("arrival_id").collect()] == [(1, None, None), (2, "malformed_json", "{broken")]
