@@ -42,10 +42,11 @@ def write_landing(records: DataFrame, root: str, extra_partitions=(), mode: str
     Null values are written as JSON nulls rather than left out.  With
     ``extra_partitions`` (such as a batch id) and ``mode='overwrite'`` the
     write replaces only the partitions it produces, so a replayed batch
-    rewrites its own files and nothing else.
+    rewrites its own files and nothing else.  A folder's records meet in one
+    task, or in a few if they are many, so files are few however many tasks there are.
     """
     parts = list(PARTITION_COLUMNS) + list(extra_partitions)
-    writer = with_landing_partitions(records).write.mode(mode).option("ignoreNullFields", "false").option("timestampFormat", MICROSECONDS)
+    writer = with_landing_partitions(records).hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS]).write.mode(mode).option("ignoreNullFields", "false").option("timestampFormat", MICROSECONDS)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*parts).json(root)

@@ -1,7 +1,11 @@
 """Physical plans: no Python in batch jobs, pruned scans, no needless shuffles."""
 
+import os
+
 import pytest
 
+from pyspark.sql import functions as F
+
 from echolens.operators.landing import serving_rows
 from echolens.plans import jobs
 from echolens.sources.landing import read_landing, write_landing
@@ -49,3 +53,11 @@ def test_month_scan_prunes_partitions(spark, scratch_dir):
 def test_typed_scan_pushes_nothing_it_cannot_and_reads_declared_columns(spark):
     plan = _plan(jobs.latest_costs(spark, data_dir("odd")))
     assert "PushedFilters: [IsNotNull(author_id)]" in plan
+
+
+def test_each_landing_folder_gets_one_file(spark, scratch_dir):
+    rows = spark.range(200).select(
+        F.lit("Sun Nov 01 00:00:20 +0000 2026").alias("status_created_at"), F.col("id").cast("string").alias("status_id"), (F.col("id") % 2).cast("string").alias("searched_names"))
+    write_landing(rows.repartition(7), scratch_dir)
+    files = [f for _, _, names in os.walk(scratch_dir) for f in names if f.endswith(".json")]
+    assert len(files) == 2 and spark.read.json(scratch_dir).count() == 200
