@@ -322,36 +322,50 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
              cut_every: int = 1) -> DataFrame:
     """PageRank by power iteration over a weighted edge list ``(src, dst, w)``.
 
-    The rank of nodes without out-edges is spread uniformly.  Each round is
-    one join of ranks with the normalised edges and one aggregation, plus a
-    single small action that returns both the L1 change and the next
-    round's dangling mass; the loop stops when the change is below ``tol``.
+    The rank of nodes without out-edges is spread uniformly.  All nodes without
+    in-edges, such as users who retweet but are never retweeted, have the same
+    rank in every round.  What each node gets from them is summed once, and the
+    rounds go over the remaining nodes and the edges between these only.
+
+    Each round is one join of ranks with the normalised edges and one
+    aggregation, plus a single small action that returns both the L1 change and
+    the next round's dangling mass; the loop stops when the change is below ``tol``.
     A round reads the previous ranks twice, so an uncut plan would double
     every round: lineage is cut every ``cut_every`` rounds (default: each).
     """
     g = graph.where(F.col("w") > 0)
-    nodes = cut_lineage(g.select(F.col("src").alias("node")).union(g.select(F.col("dst").alias("node"))).distinct())
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("pagerank"))
     out_w = g.groupBy("src").agg(F.sum("w").alias("_W"))
-    norm = cut_lineage(g.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")))
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
+    reached = g.select(F.col("dst").alias("node")).distinct()
+    users = cut_lineage(
+        out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out"), F.lit(False).alias("_in"))
+        .union(reached.select("node", F.lit(False), F.lit(True)))
+        .groupBy("node").agg(F.max("_out").alias("_out"), F.max("_in").alias("_in"))
+    )
+    n, givers = users.agg(F.count("*"), F.count_if(~F.col("_in"))).first()
+    if n == 0:
+        return users.select(F.col("node").alias("user_id"), F.lit(0.0).alias("pagerank"))
+    norm = cut_lineage(
+        g.join(out_w, "src").join(users.select(F.col("node").alias("src"), "_in"), "src")
+        .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"), "_in")
+    )
+    given = norm.where(~F.col("_in")).groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("_given"))
+    norm = cut_lineage(norm.where("_in").select("src", "dst", "p"))
     ranks = cut_lineage(
-        nodes.join(has_out, "node", "left").select(
-            "node", F.lit(1.0 / n).alias("pr"), F.coalesce("_out", F.lit(False)).alias("_out")
+        users.where("_in").join(given, "node", "left").select(
+            "node", F.lit(1.0 / n).alias("pr"), "_out", F.coalesce("_given", F.lit(0.0)).alias("_given")
         )
     )
+    giver = 1.0 / n  # the rank of each node without in-edges
     dangling = ranks.where(~F.col("_out")).agg(F.sum("pr")).collect()[0][0] or 0.0
     previous = None
     for i in range(1, max_rounds + 1):
         flow = norm.join(ranks.select(F.col("node").alias("src"), "pr"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("pr") * F.col("p")).alias("_in")
+            F.sum(F.col("pr") * F.col("p")).alias("_flow")
         )
         base = (1.0 - damping) / n + damping * dangling / n
+        received = F.coalesce("_flow", F.lit(0.0)) + F.lit(giver) * F.col("_given")
         new = ranks.join(flow, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("pr"), "_out",
-            F.col("pr").alias("_old"),
+            "node", (F.lit(base) + F.lit(damping) * received).alias("pr"), "_out", "_given", F.col("pr").alias("_old"),
         )
         new = _round_result(new, i, cut_every)
         stats = new.agg(
@@ -363,11 +377,14 @@ def pagerank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         previous = new
         ranks = new.drop("_old")
         dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+        change = stats["delta"] + givers * abs(base - giver)
+        giver = base
+        if change < tol:
             break
     else:
-        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
-    return ranks.select(F.col("node").alias("user_id"), F.col("pr").alias("pagerank"))
+        raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")
+    return ranks.select(F.col("node").alias("user_id"), F.col("pr").alias("pagerank")).union(
+        users.where(~F.col("_in")).select("node", F.lit(giver)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -72,3 +72,14 @@ def test_unfinished_ranks_are_an_error(spark):
     graph = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 2.0), (1, 3, 1.0)], "src long, dst long, w double")
     with pytest.raises(RuntimeError, match="still change"):
         pagerank(graph, max_rounds=2)
+
+
+def test_pagerank_rounds_leave_out_users_who_are_never_retweeted(spark, monkeypatch):
+    from echolens.operators import network
+
+    sizes, keep = [], network._round_result
+    monkeypatch.setattr(network, "_round_result", lambda df, *a: sizes.append(df.count()) or keep(df, *a))
+    fans = [(i, 1 + i % 2, 1.0) for i in range(10, 40)]
+    ranks = {r.user_id: r.pagerank for r in network.pagerank(spark.createDataFrame([*fans, (1, 2, 1.0)], "src long, dst long, w double")).collect()}
+    assert set(sizes) == {2} and len(ranks) == 32
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and len({round(ranks[f], 12) for f, _, _ in fans}) == 1
