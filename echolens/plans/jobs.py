@@ -229,8 +229,13 @@ def penetration_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
-    """Publish all subtotals by topic, day, place and mood as a new version of one table, and read it back."""
-    typed = _typed(spark, root)
+    """Publish all subtotals by topic, day, place and mood as a new version of one table, and read it back.
+
+    Retweets are deduplicated once and stored, as both the counts and the authors' places need them.
+    """
+    path = shared_scratch(spark, "dashboard-retweets")
+    _typed(spark, root).drop("text").write.parquet(path)
+    typed = spark.read.parquet(path)
     return profile_ops.write_next_version(cube.dashboard_cube(typed, _placed(typed, Tables(spark, root).places)), shared_scratch(spark, "dashboard"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from echolens.operators.landing import serving_rows
 from echolens.plans import jobs
+from echolens.schemas import LANDED_TABLE_SCHEMA
 from echolens.sources.landing import read_landing, write_landing
 from echolens.sources.tables import Tables
 
@@ -61,3 +62,13 @@ def test_each_landing_folder_gets_one_file(spark, scratch_dir):
     write_landing(rows.repartition(7), scratch_dir)
     files = [f for _, _, names in os.walk(scratch_dir) for f in names if f.endswith(".json")]
     assert len(files) == 2 and spark.read.json(scratch_dir).count() == 200
+
+
+def test_dashboard_deduplicates_retweets_once(spark, scratch_dir, monkeypatch):
+    given, whole = {"status_created_at": "Sun Nov 01 00:00:20 +0000 2026", "landed_at": "2026-11-01", "rt_status_retweeted": "true"}, jobs.cube.dashboard_cube
+    spark.range(1).select(*[F.lit(given.get(f.name, "1")).cast(f.dataType).alias(f.name) for f in LANDED_TABLE_SCHEMA]).write.parquet(f"{scratch_dir}/landed_records.parquet")
+    spark.createDataFrame([("1", "here", 5)], "alias string, place string, audience long").write.parquet(f"{scratch_dir}/places.parquet")
+    seen = []
+    monkeypatch.setattr(jobs.cube, "dashboard_cube", lambda typed, placed: seen.append(typed) or whole(typed, placed))
+    assert jobs.dashboard_cube(spark, scratch_dir).count() == 16
+    assert "Aggregate" not in seen[0]._jdf.queryExecution().executedPlan().toString()
