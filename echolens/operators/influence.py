@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from echolens.operators.ranking import round_significant, top_k
 from echolens.operators.typed import latest_author_snapshot, latest_post_snapshot
 
+# What author_metrics reads of a typed retweet besides its topic and id.
+SCORED = ("retweeted_at", "post_id", "author_id", "retweet_count", "favorite_count", "followers", "friends", "favourites", "listed", "statuses")
 SCALED_FEATURES = (("retweet_sum", "s_retweets"), ("favorite_sum", "s_favorites"), ("followers", "s_followers"))
 
 
@@ -22,6 +24,8 @@ def author_metrics(typed: DataFrame) -> DataFrame:
     """Per ``(topic, author_id)``: posts, rows observed, post counters summed
     over latest post snapshots, and the latest profile counters."""
     keys = ["topic", "author_id"]
+    # The snapshots carry texts and names too; left empty here, they aren't sorted and shuffled along.
+    typed = typed.select("topic", "status_id", *SCORED, *[F.lit(None).cast("string").alias(c) for c in ("text", "location", "author_name", "screen_name")])
     observed = typed.groupBy(*keys).agg(
         F.count_distinct("post_id").alias("posts"),
         F.count("*").alias("retweets_observed"),

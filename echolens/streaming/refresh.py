@@ -35,8 +35,8 @@ DEFAULT_EVERY = "15 minutes"
 
 
 def write_typed_table(typed: DataFrame, root: str, mode: str = "append") -> None:
-    """Store typed retweets as Parquet partitioned by topic and UTC date."""
-    typed.withColumn("date", utc_day("retweeted_at")).write.mode(mode).partitionBy("topic", "date").parquet(root)
+    """Store typed retweets as Parquet partitioned by topic and UTC date, each folder's rows in few files."""
+    typed.withColumn("date", utc_day("retweeted_at")).hint("rebalance", F.col("topic"), F.col("date")).write.mode(mode).partitionBy("topic", "date").parquet(root)
 
 
 def read_typed_table(spark: SparkSession, root: str) -> DataFrame | None:

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from echolens.operators.feed import ingest
+from echolens.plans import jobs
 from echolens.sources.feed import read_feed_stream
 from echolens.sources.landing import read_landing
 from echolens.sources.tables import Tables
@@ -147,3 +148,13 @@ def test_dedup_stream_keeps_texts_that_come_late_and_spaced_copies(spark, scratc
         out = os.path.join(scratch_dir, "out")
         dedup.run_feed_dedup(read_feed_stream(spark, os.path.join(scratch_dir, "feed")), out, os.path.join(scratch_dir, "ck"), available_now=True).awaitTermination()
     assert sorted(r.arrival_id for r in spark.read.parquet(out).collect()) == [1, 2, 4, 6, 7, 8, 9]
+
+
+def test_typed_table_has_one_file_a_folder_however_many_tasks_there_are(spark, tmp_path):
+    from echolens.streaming.refresh import read_typed_table, write_typed_table
+
+    typed = jobs.typed_retweets(spark, data_dir("odd")).cache()
+    write_typed_table(typed.repartition(16), str(tmp_path / "typed"))
+    folders = [p.parent for p in (tmp_path / "typed").rglob("*.parquet")]
+    assert len(folders) == len(set(folders)) > 0
+    assert read_typed_table(spark, str(tmp_path / "typed")).count() == typed.count()
