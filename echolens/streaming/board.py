@@ -5,9 +5,10 @@ Two streams follow each other.  The first lands feed messages as files
 records into the serving table, adds them to the typed retweets, and publishes the
 board anew from all retweets stored so far.
 
-Typed retweets are kept with all their copies, each batch under its own number.
-Which copy counts is decided when the board is made, so the result is the same
-whether the feed came in one batch or many, and a repeated batch changes nothing.
+Each batch's typed retweets are kept under its own number, with the copy that landed
+first in that batch.  Which of the batches' copies counts is decided when the board is
+made, so the result is the same whether the feed came in one batch or many, and a
+repeated batch changes nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from echolens.operators.influence import author_metrics, influence_scores, influence_with_ranks, scaled_author_features
+from echolens.operators.influence import SCORED, author_metrics, influence_scores, influence_with_ranks, scaled_author_features
 from echolens.operators.profiles import read_current_version
 from echolens.operators.typed import first_copies, typed_landing_rows
 from echolens.schemas import LANDED_TABLE_SCHEMA
@@ -35,19 +36,22 @@ def _ranked(typed: DataFrame, k: int) -> DataFrame:
 
 def _store(records: DataFrame, batch: int, root: str) -> None:
     """Type these landing records and store them under their batch's number, in place of what was there."""
-    typed_landing_rows(records).withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(root)
+    first_copies(typed_landing_rows(records)).withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(root)
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
-    declared = typed_landing_rows(spark.createDataFrame([], LANDED_TABLE_SCHEMA)).schema
+    declared = first_copies(typed_landing_rows(spark.createDataFrame([], LANDED_TABLE_SCHEMA))).schema
     return spark.read.schema(StructType([*declared, StructField("batch", IntegerType())])).parquet(root)
 
 
 def influence_board(rows: DataFrame, k: int = 10) -> DataFrame:
     """Scores and ranks from all typed ``rows``, each author's rank before the feed, and their retweets from the feed."""
-    kept = first_copies(rows)
-    scored = _ranked(kept, k)
-    before = _ranked(first_copies(rows.where(F.col("batch") == STORED_BEFORE)), k)
+    return _board(first_copies(rows), first_copies(rows.where(F.col("batch") == STORED_BEFORE)), k)
+
+
+def _board(kept: DataFrame, kept_before: DataFrame, k: int = 10) -> DataFrame:
+    """The board from the copies that count now and those that counted before the feed."""
+    scored, before = _ranked(kept, k), _ranked(kept_before, k)
     new = kept.where(F.col("landing_file").startswith(FEED_FILES)).groupBy("topic", "author_id").agg(F.count("*").alias("new_retweets"))
     parts = scored.unionByName(before.select("topic", "author_id", F.col("rank").alias("previous_rank")), allowMissingColumns=True).unionByName(new, allowMissingColumns=True)
     return parts.groupBy("topic", "author_id").agg(
@@ -71,8 +75,13 @@ def run_influence_board(spark: SparkSession, landing_root: str, table: str, serv
     def each(batch: DataFrame, number: int) -> None:
         refresh_batch(batch, table)
         _store(batch, number, typed_root)
-        board = influence_board(_stored(spark, typed_root)).withColumn("version", F.lit(number))
-        board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(board_root)
+        rows = _stored(spark, typed_root)
+        kept = first_copies(rows).select("topic", "status_id", "landing_file", *SCORED).persist()  # read several times
+        try:
+            board = _board(kept, rows.where(F.col("batch") == STORED_BEFORE)).withColumn("version", F.lit(number))
+            board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(board_root)
+        finally:
+            kept.unpersist()
 
     writer = read_landing_stream(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()

@@ -158,3 +158,12 @@ def test_typed_table_has_one_file_a_folder_however_many_tasks_there_are(spark, t
     folders = [p.parent for p in (tmp_path / "typed").rglob("*.parquet")]
     assert len(folders) == len(set(folders)) > 0
     assert read_typed_table(spark, str(tmp_path / "typed")).count() == typed.count()
+
+
+def test_board_stores_each_retweet_of_a_batch_once(spark, tmp_path):
+    from echolens.streaming.board import begin_board
+
+    landed = Tables(spark, data_dir("odd")).landed_records
+    begin_board(landed.unionByName(landed), str(tmp_path / "typed"))
+    stored = spark.read.parquet(str(tmp_path / "typed"))
+    assert stored.count() == stored.select("topic", "status_id").distinct().count() > 0
