@@ -8,7 +8,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from echolens.operators.feed import ingest
-from echolens.plans import jobs
 from echolens.sources.feed import read_feed_stream
 from echolens.sources.landing import read_landing
 from echolens.sources.tables import Tables
@@ -150,20 +149,29 @@ def test_dedup_stream_keeps_texts_that_come_late_and_spaced_copies(spark, scratc
     assert sorted(r.arrival_id for r in spark.read.parquet(out).collect()) == [1, 2, 4, 6, 7, 8, 9]
 
 
+def _landed(spark, days):
+    """One landing record a number, over so many days; made up for the test."""
+    from echolens.schemas import LANDED_TABLE_SCHEMA
+
+    at = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [{"status_id": str(i), "searched_names": "a", "landed_at": at, "landing_file": "f", "status_created_at": f"Thu Oct {1 + i % days:02} 08:00:00 +0000 2026"} for i in range(60)]
+    return spark.createDataFrame([tuple(r.get(c) for c in LANDED_TABLE_SCHEMA.fieldNames()) for r in rows], LANDED_TABLE_SCHEMA)
+
+
 def test_typed_table_has_one_file_a_folder_however_many_tasks_there_are(spark, tmp_path):
+    from echolens.operators.typed import typed_retweets
     from echolens.streaming.refresh import read_typed_table, write_typed_table
 
-    typed = jobs.typed_retweets(spark, data_dir("odd")).cache()
+    typed = typed_retweets(_landed(spark, 2)).cache()
     write_typed_table(typed.repartition(16), str(tmp_path / "typed"))
     folders = [p.parent for p in (tmp_path / "typed").rglob("*.parquet")]
-    assert len(folders) == len(set(folders)) > 0
-    assert read_typed_table(spark, str(tmp_path / "typed")).count() == typed.count()
+    assert len(folders) == len(set(folders)) == typed.select(F.to_date("retweeted_at")).distinct().count()
+    assert read_typed_table(spark, str(tmp_path / "typed")).count() == 60
 
 
 def test_board_stores_each_retweet_of_a_batch_once(spark, tmp_path):
     from echolens.streaming.board import begin_board
 
-    landed = Tables(spark, data_dir("odd")).landed_records
+    landed = _landed(spark, 1)
     begin_board(landed.unionByName(landed), str(tmp_path / "typed"))
-    stored = spark.read.parquet(str(tmp_path / "typed"))
-    assert stored.count() == stored.select("topic", "status_id").distinct().count() > 0
+    assert spark.read.parquet(str(tmp_path / "typed")).count() == 60
